@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palletry.plans import floor, inventory, orders, picking, replenishment
+from palletry.plans import floor, inventory, learned, orders, picking, replenishment
 from palletry.sources.tables import load_warehouse
 
 
@@ -228,3 +228,19 @@ def approx_pick_to_pack_quantiles(spark: SparkSession, tables: str) -> DataFrame
 
 def heavy_hitter_items(spark: SparkSession, tables: str) -> DataFrame:
     return floor.heavy_hitter_items(load_warehouse(spark, tables))
+
+
+def learned_item_demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    return learned.learned_item_demand_forecast(load_warehouse(spark, tables), RUN.as_of)
+
+
+def learned_late_shipment_risk(spark: SparkSession, tables: str) -> DataFrame:
+    return learned.learned_late_shipment_risk(load_warehouse(spark, tables), RUN.as_of)
+
+
+def learned_scan_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    return learned.learned_scan_anomalies(load_warehouse(spark, tables))
+
+
+def learned_slotting_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    return learned.learned_slotting_clusters(load_warehouse(spark, tables))

@@ -75,7 +75,7 @@ def potential_shorts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def shorts_validation_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return inventory.shorts_validation_lines(load_warehouse(spark, tables), RUN.order_date)
+    return inventory.shorts_validation_lines(load_warehouse(spark, tables), RUN.as_of.date())
 
 
 def shorts_validation_stock(spark: SparkSession, tables: str) -> DataFrame:

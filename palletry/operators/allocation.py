@@ -10,8 +10,9 @@ carton is pulled while the stock already counted covers less than the need:
   as the floor's sheet does.
 * ``within``: pull while ``running_total <= need``, and always the first carton.
 
-The window is partitioned by item, so it shares the item partitioning of the
-joins before it and adds no extra shuffle.
+Ranks and running totals are computed per (item, location bucket) and stitched
+together with per-bucket offsets, so even an item with a large share of all
+cartons is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -24,16 +25,73 @@ from pyspark.sql import functions as F
 RANK_ORDER = ("location_id", "hu_id", "actual_qty")
 
 
-def rank_cartons(candidates: DataFrame, order: Sequence[str] = RANK_ORDER, by: str = "item_number") -> DataFrame:
-    """Adds ``pull_rank`` (from 1) and the inclusive ``running_total`` per item."""
-    ordered = Window.partitionBy(by).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return candidates.withColumns(
-        {
-            "pull_rank": F.row_number().over(ordered),
-            "running_total": F.sum("actual_qty").over(running),
-        }
+def ordered_running(
+    df: DataFrame,
+    by: Sequence[str],
+    coarse: Column,
+    order: Sequence[Column],
+    value: str | None = None,
+    rank_col: str = "pull_rank",
+    total_col: str = "running_total",
+) -> DataFrame:
+    """Row number and inclusive running sum of ``value`` per ``by`` group, in ``order``.
+
+    ``coarse`` must never decrease along ``order`` (a prefix of the leading
+    sort key, the hour of a timestamp).  Each group is cut into coarse buckets:
+    the window runs per (group, bucket), and bucket offsets come from a prefix
+    over per-bucket totals, which are few.  A group holding a large share of
+    the rows (one promotional item) is therefore spread over many tasks instead
+    of being sorted by one.
+    """
+    part = [*by, "_coarse"]
+    rows = df.withColumn("_coarse", coarse)
+    aggregates = [F.count(F.lit(1)).alias("_rows")]
+    if value is not None:
+        aggregates.append(F.sum(value).alias("_sum"))
+    buckets = rows.groupBy(*part).agg(*aggregates)
+    earlier = Window.partitionBy(*by).orderBy(F.col("_coarse").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
+    offset_cols = [F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before")]
+    if value is not None:
+        offset_cols.append(F.coalesce(F.sum("_sum").over(earlier), F.lit(0.0)).alias("_sum_before"))
+    offsets = buckets.select(*part, *offset_cols)
+    within = Window.partitionBy(*part).orderBy(*order)
+    rows = rows.withColumn("_rank", F.row_number().over(within))
+    if value is not None:
+        rows = rows.withColumn("_run", F.sum(value).over(within.rowsBetween(Window.unboundedPreceding,
+                                                                             Window.currentRow)))
+    out = rows.join(offsets, part, "inner").withColumn(rank_col, (F.col("_rank") + F.col("_rows_before")).cast("int"))
+    if value is not None:
+        out = out.withColumn(total_col, F.col("_run") + F.col("_sum_before"))
+    return out.drop("_coarse", "_rank", "_run", "_rows_before", "_sum_before")
+
+
+def rank_cartons(
+    candidates: DataFrame,
+    order: Sequence[str] = RANK_ORDER,
+    by: str = "item_number",
+    coarse_chars: int = 6,
+) -> DataFrame:
+    """Adds ``pull_rank`` (from 1) and the inclusive ``running_total`` per item.
+
+    The leading sort key is a location id, so its first ``coarse_chars``
+    characters bucket an item's cartons (see ``ordered_running``).
+    """
+    columns = [F.col(c).asc_nulls_first() for c in order]
+    coarse = F.substring(F.col(order[0]), 1, coarse_chars)
+    return ordered_running(candidates, [by], coarse, columns, value="actual_qty")
+
+
+def first_per_key(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row per key in ``order`` (ascending, NULLs first), by a grouped minimum of a struct.
+
+    A grouped aggregate combines on the map side, so a key with a large share of
+    the rows costs one partial minimum per task rather than one sorted group.
+    """
+    rest = [c for c in df.columns if c not in by and c not in order]
+    best = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_first")
+    return df.groupBy(*by).agg(best).select(*by, *[F.col(f"_first.{c}").alias(c) for c in (*order, *rest)])
 
 
 def pull_condition(need: Column, covered: Column | None = None, mode: str = "cover", first_always: bool = False) -> Column:

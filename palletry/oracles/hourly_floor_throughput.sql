@@ -19,7 +19,9 @@ t AS (SELECT tran_log_id, trim(tran_type) tran_type, end_tran_date, end_tran_tim
         rtrim(location_id_2) location_id_2, upper(rtrim(hu_id)) hu_id, upper(rtrim(order_number)) order_number,
         line_number, tran_qty FROM wh_tran)
 , ev AS (
-  SELECT date_trunc('hour', inserted_at) h, 'import' k, order_number, NULL::DOUBLE q FROM (SELECT DISTINCT * FROM im) WHERE import_status <> 'E'
+  SELECT date_trunc('hour', inserted_at) h, 'import' k, order_number, NULL::DOUBLE q FROM (SELECT DISTINCT upper(rtrim(order_number)) order_number,
+    order_date, upper(trim(order_type)) order_type, upper(trim(carrier_code)) carrier_code, upper(trim(pre_paid)) pre_paid,
+    upper(trim(import_status)) import_status, inserted_at FROM wh_import) WHERE import_status <> 'E'
   UNION ALL SELECT date_trunc('hour', scan_ts) h, tran_type k, order_number, tran_qty q FROM (SELECT DISTINCT ON (tran_log_id) * FROM t)
   WHERE tran_type IN ('610','317','611','202'))
 SELECT h hour_start, CAST(count(*) FILTER (WHERE k = 'import') AS BIGINT) imports,

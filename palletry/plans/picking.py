@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from palletry.functions import rules
 from palletry.functions.codes import quoted_key, starts_any
 from palletry.functions.time import date_lit
-from palletry.operators.allocation import rank_cartons
+from palletry.operators.allocation import first_per_key
 from palletry.operators.stock import committed_stock
 from palletry.sources.tables import Warehouse
 
@@ -36,7 +36,7 @@ def _first_face_rows(wh: Warehouse) -> DataFrame:
     face = wh.stock.filter((F.col("status") == "A") & (F.col("actual_qty") > 0) & rules.is_pick_face()).select(
         "item_number", "location_id", "hu_id", "actual_qty"
     )
-    return rank_cartons(face).filter(F.col("pull_rank") == 1).drop("pull_rank", "running_total")
+    return first_per_key(face, ["item_number"], ["location_id", "hu_id", "actual_qty"])
 
 
 def _manual_pick(wh: Warehouse, orders: DataFrame) -> DataFrame:

@@ -41,18 +41,28 @@ def spark() -> SparkSession:
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck(data_dir):
-    """A DuckDB connection with the sf0.01 tables registered as views under their names."""
+def duck_over(folder: str):
+    """A DuckDB connection with the tables of ``folder`` registered as views under their names."""
     import duckdb
 
     con = duckdb.connect()
-    folder = os.path.join(data_dir, "sf0.01")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(data_dir):
+    """A DuckDB connection over the sf0.01 tables."""
+    return duck_over(os.path.join(data_dir, "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def duck_odd(data_dir):
+    """A DuckDB connection over the small tables with nulls, repeated rows and repeated keys."""
+    return duck_over(os.path.join(data_dir, "odd"))
+
+
 def rows_of(df_rows, digits: int = 6):
     """Rows as sortable tuples, floats rounded."""
     out = []

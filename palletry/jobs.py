@@ -170,6 +170,11 @@ def import_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     return orders.import_reconciliation(load_warehouse(spark, tables))
 
 
+def write_import_reconciliation(spark: SparkSession, tables: str, out: str) -> None:
+    """Write the daily import reconciliation and the quarantined import rows under ``out``."""
+    orders.write_import_reconciliation(load_warehouse(spark, tables), out)
+
+
 def manual_pick_by_date(spark: SparkSession, tables: str) -> DataFrame:
     return picking.manual_pick_by_date(load_warehouse(spark, tables), RUN.order_date)
 

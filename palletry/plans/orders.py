@@ -10,6 +10,7 @@ joins.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from palletry.functions import rules
 from palletry.functions.codes import quoted_key, starts_any
 from palletry.functions.time import as_date, cutoff_window, date_lit, hours_between, in_window, scan_time, ts_lit
 from palletry.operators.demand import live_order_lines, order_units
+from palletry.sinks.tables import write_dated
 from palletry.sources.tables import Warehouse
 
 NOT_RT_RTV_SM = ("RT", "RTV", "SM")
@@ -509,9 +511,12 @@ def import_reconciliation(wh: Warehouse) -> DataFrame:
         .groupBy("import_date")
         .agg(F.count_distinct("order_number").alias("orphans"))
     )
+    # Variants are first counted per (order, day), so the window over an order
+    # sees at most one row per day even when one order was imported very often.
+    per_day = counted.groupBy("order_number", "import_date").agg(F.count(F.lit(1)).alias("day_variants"))
     variants = Window.partitionBy("order_number")
     reimported = (
-        counted.select("import_date", "order_number", F.count(F.lit(1)).over(variants).alias("variants"))
+        per_day.select("import_date", "order_number", F.sum("day_variants").over(variants).alias("variants"))
         .filter(F.col("variants") > 1)
         .groupBy("import_date")
         .agg(F.count_distinct("order_number").alias("reimported_orders"))
@@ -532,3 +537,34 @@ def import_reconciliation(wh: Warehouse) -> DataFrame:
 
     combined = widen(per_row).unionByName(widen(orphans)).unionByName(widen(reimported)).unionByName(widen(without))
     return combined.groupBy("import_date").agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
+
+
+def import_quarantine(wh: Warehouse) -> DataFrame:
+    """Import rows that cannot be loaded as they are: orphans (no order of that number) and errors (status E).
+
+    Every such row is kept, copies included, with ``import_date`` and a
+    ``reason`` of ``orphan``, ``error`` or ``orphan, error``.
+    """
+    known = wh.order.select("order_number").distinct().withColumn("_known", F.lit(True))
+    flagged = wh.imports.join(known, "order_number", "left").withColumn("import_date", _day())
+    reason = F.concat_ws(
+        ", ",
+        F.when(F.col("_known").isNull(), F.lit("orphan")),
+        F.when(F.col("import_status") == "E", F.lit("error")),
+    )
+    return (
+        flagged.filter(F.col("_known").isNull() | (F.col("import_status") == "E"))
+        .withColumn("reason", reason)
+        .select(*wh.imports.columns, "import_date", "reason")
+    )
+
+
+def write_import_reconciliation(wh: Warehouse, path: str) -> None:
+    """Write ``<path>/daily`` (the reconciliation per import date) and ``<path>/quarantine``.
+
+    Both are partitioned by import date and replace only the dates present in
+    this run's imports and orders, so re-running a day or loading a late day
+    leaves the other days untouched.
+    """
+    write_dated(import_reconciliation(wh), os.path.join(path, "daily"), ["import_date"])
+    write_dated(import_quarantine(wh), os.path.join(path, "quarantine"), ["import_date"])

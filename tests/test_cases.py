@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -252,3 +254,43 @@ def test_pick_face_allocation_uses_stock_up(spark):
             for r in inventory.pick_face_allocation(wh).collect()}
     assert rows == {1: ("AA101", None, True), 2: ("AA102", "LPN7", True), 3: ("AA102", "LPN7", True),
                     4: (None, None, False)}
+
+
+def _import(number: str, day: dt.datetime, status: str = "C", carrier: str = "INS") -> dict:
+    return {"order_number": number, "order_date": day, "order_type": "ECOM", "carrier_code": carrier, "pre_paid": "Y",
+            "import_status": status, "inserted_at": day}
+
+
+def test_import_reconciliation_writes_daily_table_and_quarantine(spark):
+    day1, day2 = dt.datetime(2026, 11, 28, 8, 0), dt.datetime(2026, 11, 29, 8, 0)
+    imports = [
+        _import("A1", day1), _import("A1", day1),            # an exact repeat
+        _import("a1 ", day1, carrier="INE"),                 # the same order re-imported with another carrier
+        _import("B9", day1),                                 # orphan: no such order
+        _import("C3", day2, status="e"),                     # error row (status folds to E)
+        _import("D4", day2),
+    ]
+    headers = [order("A1", order_date=day1), order("C3", order_date=day2), order("D4", order_date=day2),
+              order("E5", order_date=day2), order("T6", order_date=day2, order_type="TRANSFER ORDER")]
+    wh = warehouse(spark, order=headers, imports=imports)
+    rows = {r["import_date"]: r.asDict() for r in orders.import_reconciliation(wh).collect()}
+    assert rows[day1.date()] == {"import_date": day1.date(), "imports": 4, "exact_repeats": 1, "orphans": 1,
+                                 "errors": 0, "reimported_orders": 1, "orders_without_import": 0}
+    assert rows[day2.date()] == {"import_date": day2.date(), "imports": 2, "exact_repeats": 0, "orphans": 0,
+                                 "errors": 1, "reimported_orders": 0, "orders_without_import": 1}
+
+    out = tempfile.mkdtemp(prefix="import-rec-")
+    orders.write_import_reconciliation(wh, out)
+    orders.write_import_reconciliation(wh, out)
+    daily = spark.read.parquet(os.path.join(out, "daily"))
+    assert daily.count() == 2
+    quarantine = {(r["order_number"], r["reason"]) for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
+    assert quarantine == {("B9", "orphan"), ("C3", "error")}
+
+    # A later run over day 2 only: day 1 keeps what the first run wrote.
+    late = warehouse(spark, order=headers[1:], imports=[_import("D4", day2), _import("Z0", day2)])
+    orders.write_import_reconciliation(late, out)
+    days = {r["import_date"]: r["orphans"] for r in spark.read.parquet(os.path.join(out, "daily")).collect()}
+    assert days == {day1.date(): 1, day2.date(): 1}
+    quarantine = {r["order_number"] for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
+    assert quarantine == {"B9", "Z0"}

@@ -38,6 +38,11 @@ def replen_by_order_date(spark: SparkSession, tables: str) -> DataFrame:
     return replenishment.replen_by_order_date(load_warehouse(spark, tables), RUN.order_range, RUN.released_range)
 
 
+def write_replen_by_order_date(spark: SparkSession, tables: str, out: str) -> None:
+    """Write the daily pull list into the dated table at ``out``, as the partition of the run's day."""
+    replenishment.write_pull_list(replen_by_order_date(spark, tables), RUN.as_of.date(), out)
+
+
 def replen_by_sla(spark: SparkSession, tables: str) -> DataFrame:
     return replenishment.replen_by_sla(load_warehouse(spark, tables), RUN.sla, RUN.released_range)
 
@@ -66,6 +71,11 @@ def stock_position_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     return replenishment.stock_position_snapshot(load_warehouse(spark, tables), RUN.as_of.date())
 
 
+def write_stock_position_snapshot(spark: SparkSession, tables: str, out: str) -> None:
+    """Write the run day's stock position into the snapshot table at ``out`` (that day's partition only)."""
+    replenishment.write_stock_position_snapshot(load_warehouse(spark, tables), RUN.as_of.date(), out)
+
+
 def pick_face_allocation(spark: SparkSession, tables: str) -> DataFrame:
     return inventory.pick_face_allocation(load_warehouse(spark, tables))
 

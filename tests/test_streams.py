@@ -152,3 +152,32 @@ def test_stock_snapshot_counts_copies(spark, data_dir):
     )
     assert current.agg(F.sum("copies")).first()[0] == read_raw(spark, folder, "wh_stock").count()
     assert quarantine.filter(F.col("known_item") & F.col("known_location")).count() == 0
+
+
+def test_dated_tables_replace_only_their_day(spark, data_dir):
+    import datetime as dt
+
+    from palletry.plans import replenishment
+
+    wh = load_warehouse(spark, os.path.join(data_dir, "sf0.001"))
+    out = tempfile.mkdtemp(prefix="dated-")
+    snapshots = os.path.join(out, "stock_position")
+    day1, day2 = dt.date(2026, 11, 29), dt.date(2026, 11, 30)
+    replenishment.write_stock_position_snapshot(wh, day1, snapshots)
+    replenishment.write_stock_position_snapshot(wh, day2, snapshots)
+    replenishment.write_stock_position_snapshot(wh, day2, snapshots)
+    written = spark.read.parquet(snapshots)
+    expected = replenishment.stock_position_snapshot(wh, day2).count()
+    assert written.filter(F.col("snapshot_date") == day1).count() == expected
+    assert written.filter(F.col("snapshot_date") == day2).count() == expected
+    assert rows_of(written.filter(F.col("snapshot_date") == day2).drop("snapshot_date").collect()) == rows_of(
+        replenishment.stock_position_snapshot(wh, day2).drop("snapshot_date").collect()
+    )
+
+    pulls = os.path.join(out, "pull_list")
+    pull_list = replenishment.replen_by_order_date(wh, (dt.date(2026, 11, 28), day2), (dt.date(2026, 11, 20), day1))
+    replenishment.write_pull_list(pull_list, day1, pulls)
+    replenishment.write_pull_list(pull_list, day2, pulls)
+    replenishment.write_pull_list(pull_list, day2, pulls)
+    by_day = {r["run_date"]: r["count"] for r in spark.read.parquet(pulls).groupBy("run_date").count().collect()}
+    assert by_day == {day1: pull_list.count(), day2: pull_list.count()}

@@ -2,8 +2,11 @@
 
 Nodes (e.g. orders) are linked through shared keys (e.g. totes or unit labels).
 Each round every key takes the smallest label of its nodes and every node takes
-the smallest label of its keys, so labels spread one node hop per round and the
-loop ends when no label changes.  Both steps are ``groupBy().min()`` with
+the smallest label of its keys; then every node also takes the label of its
+label's node (pointer jumping).  Labels are always node ids of the same
+component and never grow, so at the fixed point each component carries its
+smallest id; the jump lets a label travel along a long chain of orders in a
+number of rounds that grows with the logarithm of the chain, not its length.  Both steps are ``groupBy().min()`` with
 map-side partial aggregation, so a key shared by a huge number of nodes costs
 one partial minimum per partition, never a list of its nodes.  Lineage is cut
 every round with a reliable ``checkpoint()`` in the session's checkpoint folder.
@@ -36,10 +39,13 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
             .groupBy("node")
             .agg(F.min("key_label").alias("proposed"))
         )
+        spread = labels.join(proposed, "node", "left").select(
+            "node", F.least("label", F.coalesce("proposed", "label")).alias("label"), F.col("label").alias("previous")
+        )
+        parents = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         updated = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                    F.col("label").alias("previous"))
+            spread.join(parents, "label", "left")
+            .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"), "previous")
         ).checkpoint()
         changed = updated.filter(F.col("label") != F.col("previous")).limit(1).count()
         labels = updated.select("node", "label")

@@ -133,3 +133,41 @@ def test_heavy_hitters_meet_their_bounds(wh01):
     for item_number, r in got.items():
         assert abs(r["units_estimate"] - exact[item_number]) <= 0.001 * total
         assert math.isclose(r["total_units"], total)
+
+
+def test_components_of_a_long_chain_with_shuffled_ids(spark):
+    import random
+
+    from palletry.operators.graph import connected_components
+
+    rng = random.Random(7)
+    ids = [f"O{k:04d}" for k in range(120)]
+    rng.shuffle(ids)
+    # two chains (orders linked through consecutive shared totes), a lone order and a repeated link
+    edges = [(ids[k], f"T{k}") for k in range(59)] + [(ids[k + 1], f"T{k}") for k in range(59)]
+    edges += [(ids[k], f"U{k}") for k in range(60, 119)] + [(ids[k + 1], f"U{k}") for k in range(60, 119)]
+    edges += [("LONE", None), (ids[3], "T3")]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    by_key = defaultdict(list)
+    for node, key in edges:
+        find(node)
+        if key is not None:
+            by_key[key].append(node)
+    for nodes in by_key.values():
+        for other in nodes[1:]:
+            a, b = find(nodes[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = defaultdict(list)
+    for node in parent:
+        members[find(node)].append(node)
+    expected = {node: min(group) for group in members.values() for node in group}
+    got = connected_components(spark.createDataFrame(edges, "node string, key string"))
+    assert {r["node"]: r["component"] for r in got.collect()} == expected

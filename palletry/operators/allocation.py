@@ -33,6 +33,7 @@ def ordered_running(
     value: str | None = None,
     rank_col: str = "pull_rank",
     total_col: str = "running_total",
+    next_of: str | None = None,
 ) -> DataFrame:
     """Row number and inclusive running sum of ``value`` per ``by`` group, in ``order``.
 
@@ -42,12 +43,21 @@ def ordered_running(
     over per-bucket totals, which are few.  A group holding a large share of
     the rows (one promotional item) is therefore spread over many tasks instead
     of being sorted by one.
+
+    ``next_of`` names the leading sort column (ascending, NULLs first); when given, ``next_<column>``
+    holds its value on the following row of the group (NULL on the last row).
+    Inside a bucket that is the next row; the last row of a bucket takes the
+    smallest value of the next non-empty bucket.
     """
     part = [*by, "_coarse"]
     rows = df.withColumn("_coarse", coarse)
     aggregates = [F.count(F.lit(1)).alias("_rows")]
     if value is not None:
         aggregates.append(F.sum(value).alias("_sum"))
+    if next_of is not None:
+        # The leading column sorts ascending with NULLs first: a bucket holding a NULL starts with it.
+        first = F.when(F.count(next_of) < F.count(F.lit(1)), F.lit(None)).otherwise(F.min(next_of))
+        aggregates.append(first.alias("_first"))
     buckets = rows.groupBy(*part).agg(*aggregates)
     earlier = Window.partitionBy(*by).orderBy(F.col("_coarse").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
@@ -55,16 +65,30 @@ def ordered_running(
     offset_cols = [F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before")]
     if value is not None:
         offset_cols.append(F.coalesce(F.sum("_sum").over(earlier), F.lit(0.0)).alias("_sum_before"))
-    offsets = buckets.select(*part, *offset_cols)
+    if next_of is not None:
+        following = Window.partitionBy(*by).orderBy(F.col("_coarse").asc_nulls_first())
+        offset_cols.append(F.lead("_first").over(following).alias("_next_bucket"))
+    # Offsets are joined back null-safely: a NULL item or bucket is a group too.
+    keys = [f"_key{i}" for i in range(len(part))]
+    offsets = buckets.select(*[F.col(c).alias(k) for c, k in zip(part, keys)], *offset_cols)
     within = Window.partitionBy(*part).orderBy(*order)
     rows = rows.withColumn("_rank", F.row_number().over(within))
+    if next_of is not None:
+        rows = rows.withColumns({"_next": F.lead(next_of).over(within),
+                                 "_has_next": F.lead(F.lit(True)).over(within)})
     if value is not None:
         rows = rows.withColumn("_run", F.sum(value).over(within.rowsBetween(Window.unboundedPreceding,
                                                                              Window.currentRow)))
-    out = rows.join(offsets, part, "inner").withColumn(rank_col, (F.col("_rank") + F.col("_rows_before")).cast("int"))
+    same = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(part, keys)]
+    out = rows.join(offsets, same, "inner").drop(*keys)
+    out = out.withColumn(rank_col, (F.col("_rank") + F.col("_rows_before")).cast("int"))
     if value is not None:
         out = out.withColumn(total_col, F.col("_run") + F.col("_sum_before"))
-    return out.drop("_coarse", "_rank", "_run", "_rows_before", "_sum_before")
+    if next_of is not None:
+        out = out.withColumn(
+            f"next_{next_of}", F.when(F.col("_has_next").isNotNull(), F.col("_next")).otherwise(F.col("_next_bucket"))
+        )
+    return out.drop("_coarse", "_rank", "_run", "_rows_before", "_sum_before", "_next", "_has_next", "_next_bucket")
 
 
 def rank_cartons(

@@ -119,7 +119,9 @@ def flag_late(log: DataFrame, prior_max_micros: int | None = None, ids_per_bucke
     The running maximum over the whole log is computed without a global window:
     ids are cut into fixed-width buckets, each bucket's maximum is taken with a
     grouped aggregate, a prefix maximum runs over the (few) bucket maxima, and a
-    window partitioned by bucket finishes the job inside each bucket.
+    window partitioned by bucket finishes the job inside each bucket.  The
+    bucket table has one row per million ids; adaptive execution broadcasts it
+    when its measured size is small and shuffles it otherwise.
     ``prior_max_micros`` is the maximum scan time of rows committed earlier.
     """
     rows = log.withColumns({"_bucket": F.floor(F.col("tran_log_id") / F.lit(ids_per_bucket)),
@@ -133,7 +135,7 @@ def flag_late(log: DataFrame, prior_max_micros: int | None = None, ids_per_bucke
         F.lit(prior_max_micros).cast("bigint") if prior_max_micros is not None else F.lit(None).cast("bigint"),
     )
     return (
-        rows.join(F.broadcast(offsets), "_bucket", "left")
+        rows.join(offsets, "_bucket", "left")
         .withColumn("late", F.coalesce(before > F.col("_ts") + F.lit(LATE_AFTER_MICROS), F.lit(False)))
         .drop("_bucket", "_ts", "_before_bucket")
     )

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palletry.functions import rules
 from palletry.functions.codes import quoted_key, starts_any
 from palletry.functions.time import date_lit
-from palletry.operators.allocation import first_per_key
+from palletry.operators.allocation import first_per_key, ordered_running
 from palletry.operators.stock import committed_stock
 from palletry.sources.tables import Warehouse
 
@@ -136,9 +136,14 @@ def consolidation_scanned(wh: Warehouse, after_date: dt.date | str) -> DataFrame
 
 
 def sequence_labels(picks: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Numbers the picks that share ``keys`` from 1, by item then pick id (``duplicates``)."""
-    w = Window.partitionBy(*keys).orderBy("item_number", "pick_id")
-    return picks.withColumn("duplicates", F.row_number().over(w))
+    """Numbers the picks that share ``keys`` from 1, by item then pick id (``duplicates``).
+
+    Numbering runs per (keys, item, block of pick ids), so an order with a great
+    many unlabelled picks is spread over many tasks (see ``ordered_running``).
+    """
+    coarse = F.struct(F.col("item_number"), F.floor(F.col("pick_id") / F.lit(4096)))
+    order = [F.col("item_number").asc_nulls_first(), F.col("pick_id").asc_nulls_first()]
+    return ordered_running(picks, list(keys), coarse, order, rank_col="duplicates")
 
 
 def _with_order(wh: Warehouse, picks: DataFrame) -> DataFrame:

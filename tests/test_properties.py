@@ -79,3 +79,33 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     df = jobs.sla_queue(spark, os.path.join(data_dir, "sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ship_to_addr1" not in plan
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_bucketed_running_order_equals_one_window(spark, seed):
+    from pyspark.sql import Window
+
+    from palletry.operators.allocation import ordered_running
+
+    rng = random.Random(seed)
+    rows = []
+    for k in range(400):
+        # one hot group holds most rows; NULL groups and NULL sort keys included
+        group = "HOT" if k % 5 else rng.choice(["G1", "G2", None])
+        ts = None if rng.random() < 0.05 else rng.randint(0, 50)
+        rows.append((group, ts, k, float(rng.randint(0, 9))))
+    df = spark.createDataFrame(rows, "grp string, ts int, id int, qty double")
+    order = [F.col("ts").asc_nulls_first(), F.col("id")]
+    got = ordered_running(df, ["grp"], F.floor(F.col("ts") / F.lit(7)), order, value="qty", next_of="ts")
+    w = Window.partitionBy("grp").orderBy(*order)
+    expected = df.select(
+        "id", F.row_number().over(w).alias("pull_rank"),
+        F.sum("qty").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running_total"),
+        F.lead("ts").over(w).alias("next_ts"),
+    )
+    assert got.count() == len(rows)
+
+    def as_dict(d):
+        return {r["id"]: (r["pull_rank"], r["running_total"], r["next_ts"]) for r in d.collect()}
+
+    assert as_dict(got.select("id", "pull_rank", "running_total", "next_ts")) == as_dict(expected)

@@ -43,6 +43,23 @@ def date_lit(value: dt.datetime | dt.date | str) -> Column:
     return F.lit(as_date(value).isoformat()).cast("date")
 
 
+def on_days(c: str | Column, start: dt.date | str, end: dt.date | str | None = None) -> Column:
+    """``c`` falls on a day from ``start`` to ``end`` (inclusive; one day when ``end`` is omitted).
+
+    The same as ``cast(c as date) between start and end``, written as a
+    half-open range on the column itself so that Parquet scans can skip row
+    groups and files by their statistics.
+    """
+    first = as_datetime(as_date(start))
+    after_last = as_datetime(as_date(end if end is not None else start)) + dt.timedelta(days=1)
+    return (col_of(c) >= ts_lit(first)) & (col_of(c) < ts_lit(after_last))
+
+
+def after_day(c: str | Column, day: dt.date | str) -> Column:
+    """``c`` falls on a day strictly after ``day`` (``cast(c as date) > day``, pushable to the scan)."""
+    return col_of(c) >= ts_lit(as_datetime(as_date(day)) + dt.timedelta(days=1))
+
+
 def midnight(c: str | Column) -> Column:
     return col_of(c).cast("date").cast("timestamp_ntz")
 

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palletry.functions import rules
-from palletry.functions.codes import quoted_key, starts_any
-from palletry.functions.time import as_date, cutoff_window, date_lit, hours_between, in_window, scan_time, ts_lit
+from palletry.functions.codes import quoted_key
+from palletry.functions.time import (
+    cutoff_window, date_lit, hours_between, in_window, on_days, scan_time, ts_lit,
+)
 from palletry.operators.demand import live_order_lines, order_units
 from palletry.sinks.tables import write_dated
 from palletry.sources.tables import Warehouse
@@ -321,7 +323,7 @@ def day_status_summary(wh: Warehouse, order_date: dt.date | str) -> DataFrame:
     """One day's imported consumer orders that have lines: distinct orders and line units per status."""
     day = date_lit(order_date)
     orders = wh.order.filter(
-        (_day() == day) & ~F.col("order_number").startswith("SO") & ~F.col("order_type").isin(*NOT_RT_RTV_SM_TO)
+        on_days("order_date", order_date) & ~F.col("order_number").startswith("SO") & ~F.col("order_type").isin(*NOT_RT_RTV_SM_TO)
     ).select("order_number", "status")
     rows = orders.join(_good_imports(wh).select("order_number"), "order_number").join(
         wh.order_line.select("order_number", "qty"), "order_number"
@@ -337,9 +339,8 @@ def day_order_detail(wh: Warehouse, order_date: dt.date | str) -> DataFrame:
     The latest match is the order's latest match scan (type 610) in the scan log.
     Of several good imports, the one with the smallest carrier and type is shown.
     """
-    day = date_lit(order_date)
     orders = wh.order.filter(
-        (_day() == day) & ~F.col("order_number").startswith("SO") & ~F.col("order_type").isin(*NOT_RT_RTV_SM_TO)
+        on_days("order_date", order_date) & ~F.col("order_number").startswith("SO") & ~F.col("order_type").isin(*NOT_RT_RTV_SM_TO)
         & ~F.col("status").isin(*rules.CLOSED)
     )
     imports = (
@@ -391,7 +392,7 @@ def order_number_range(wh: Warehouse, order_date: dt.date | str) -> DataFrame:
     """First and last consumer order number of one day among unfinished orders, to bound a wave."""
     number = F.upper(F.col("order_number"))
     orders = wh.order.filter(
-        (_day() == date_lit(order_date))
+        on_days("order_date", order_date)
         & ~(number.contains("RTV") | number.contains("TO") | number.contains("SO"))
         & ~F.col("status").isin("SHIPPED", "CANCELLED", "PACKED", "ERROR", "PROCESSING", "SHIPPING")
     )
@@ -485,7 +486,7 @@ def imports_by_hour(wh: Warehouse, as_of: dt.datetime) -> DataFrame:
     order and hour; units are the order's ordered units.
     """
     today = wh.imports.filter(
-        (F.col("import_status") == "P") & (F.col("inserted_at").cast("date") == date_lit(as_date(as_of)))
+        (F.col("import_status") == "P") & on_days("inserted_at", as_of)
     ).select("order_number", F.hour("inserted_at").alias("hour"))
     arrivals = today.distinct().join(order_units(wh.order_line), "order_number", "left")
     return (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from palletry.functions import rules
 from palletry.functions.codes import quoted_key, starts_any
-from palletry.functions.time import date_lit
+from palletry.functions.time import after_day, on_days
 from palletry.operators.allocation import first_per_key, ordered_running
 from palletry.operators.stock import committed_stock
 from palletry.sources.tables import Warehouse
@@ -52,7 +52,7 @@ def _manual_pick(wh: Warehouse, orders: DataFrame) -> DataFrame:
 def manual_pick_by_date(wh: Warehouse, order_date: dt.date | str) -> DataFrame:
     """Manual pick list of one order date: each labelled open unit pick with the first pick face holding its item."""
     orders = wh.order.filter(
-        (F.col("order_date").cast("date") == date_lit(order_date))
+        on_days("order_date", order_date)
         & ~F.col("status").isin("SHIPPED", "PACKED", "CANCELLED", "LOADED", "S")
         & ~starts_any("order_number", ("RTV", "TO", "SO"))
     )
@@ -117,7 +117,7 @@ def consolidation_scanned(wh: Warehouse, after_date: dt.date | str) -> DataFrame
     """Orders dated after ``after_date`` with units at the put wall: planned against waiting units."""
     orders = wh.order.filter(
         ~F.col("status").isin("CANCELLED", "SHIPPED", "PACKED")
-        & (F.col("order_date").cast("date") > date_lit(after_date))
+        & after_day("order_date", after_date)
     )
     picks = wh.pick.join(orders.select("order_number"), "order_number", "left_semi")
     tm = committed_stock(picks, wh.stock, F.col("location_id").startswith("PRS"))

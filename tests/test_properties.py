@@ -109,3 +109,28 @@ def test_bucketed_running_order_equals_one_window(spark, seed):
         return {r["id"]: (r["pull_rank"], r["running_total"], r["next_ts"]) for r in d.collect()}
 
     assert as_dict(got.select("id", "pull_rank", "running_total", "next_ts")) == as_dict(expected)
+
+
+def test_day_filters_equal_the_date_cast_at_the_boundaries(spark):
+    import datetime as dt
+
+    from palletry.functions.time import after_day, on_days
+
+    stamps = [dt.datetime(2026, 11, 27, 23, 59, 59, 999999), dt.datetime(2026, 11, 28), dt.datetime(2026, 11, 29, 12),
+              dt.datetime(2026, 11, 30, 23, 59, 59, 999999), dt.datetime(2026, 12, 1), None]
+    df = spark.createDataFrame([(k, s) for k, s in enumerate(stamps)], "k int, ts timestamp_ntz")
+    day = F.col("ts").cast("date")
+
+    def keys(cond):
+        return sorted(r["k"] for r in df.filter(cond).collect())
+
+    assert keys(on_days("ts", "2026-11-28", "2026-11-30")) == keys(day.between("2026-11-28", "2026-11-30")) == [1, 2, 3]
+    assert keys(on_days("ts", "2026-11-29")) == keys(day == F.lit("2026-11-29").cast("date")) == [2]
+    assert keys(after_day("ts", "2026-11-29")) == keys(day > F.lit("2026-11-29").cast("date")) == [3, 4]
+
+
+@pytest.mark.parametrize("name", ["replen_by_order_date", "replen_by_sla", "manual_pick_by_date", "potential_shorts"])
+def test_order_day_filters_reach_the_scan(spark, data_dir, name):
+    plan = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "wh_order.parquet" in line]
+    assert scans and all("PushedFilters: [" in s and "order_date" in s.split("PushedFilters: [")[1] for s in scans)

@@ -171,3 +171,23 @@ def test_components_of_a_long_chain_with_shuffled_ids(spark):
     expected = {node: min(group) for group in members.values() for node in group}
     got = connected_components(spark.createDataFrame(edges, "node string, key string"))
     assert {r["node"]: r["component"] for r in got.collect()} == expected
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_import_quarantine_keeps_every_orphan_and_error_row(spark, duck, duck_odd, data_dir, folder):
+    from palletry.plans import orders
+
+    con = duck_odd if folder == "odd" else duck
+    expected = con.execute(
+        """
+        SELECT upper(rtrim(i.order_number)) order_number,
+               concat_ws(', ', CASE WHEN o.order_number IS NULL THEN 'orphan' END,
+                         CASE WHEN upper(trim(i.import_status)) = 'E' THEN 'error' END) reason
+        FROM wh_import i
+        LEFT JOIN (SELECT DISTINCT upper(rtrim(order_number)) order_number FROM wh_order) o
+          ON o.order_number = upper(rtrim(i.order_number))
+        WHERE o.order_number IS NULL OR upper(trim(i.import_status)) = 'E'
+        """
+    ).fetchall()
+    got = orders.import_quarantine(load_warehouse(spark, os.path.join(data_dir, folder)))
+    assert sorted(map(tuple, got.select("order_number", "reason").collect()), key=str) == sorted(expected, key=str)

@@ -1,16 +1,17 @@
 """Keep-or-drop rules for documents: base text statistics and a hashed n-gram log-likelihood ratio.
 
-Two multinomials over hashed word n-grams are counted over the whole corpus: one of trusted documents
-(those that pass strict text rules) and one of all documents.  A document's score is the mean log
-ratio of the two over its n-grams; a fixed threshold decides, so equal texts always get equal verdicts.
+Two multinomials over hashed words and word pairs are counted over the whole corpus: one of trusted
+documents (running prose by strict text rules) and one of all documents.  A document's score is the mean
+log ratio of the two over its n-grams; a fixed threshold decides, so equal texts always get equal verdicts.
 
-Everything is built-in column expressions.  The corpus is reduced to one count per hash bucket, the
-bucket weights (``buckets`` numbers, whatever the corpus size) travel inside the expression, and each
+Everything is built-in column expressions.  The corpus is reduced to one count per hash bucket, the bucket
+weights (``buckets`` numbers, whatever the corpus size) travel inside the expression as one literal, and each
 document is scored in its own row: no text is shuffled.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ from palletry.llm.common import SPACES, let, words_of
 SYMBOLS = r"[#*$%&|<>]"
 
 
-def repeated_words(words: Column) -> Column:
-    """Number of words that lie in a three-word window found at least twice in ``words``."""
+def repeated_words(hashes: Column) -> Column:
+    """Number of words that lie in a three-word window found at least twice, from the words' hashes."""
 
     def covered(starts: Column) -> Column:
         # Starts are in order, so each window adds its words up to the next window's start.
@@ -38,89 +39,78 @@ def repeated_words(words: Column) -> Column:
             lambda x: x["i"]))
         return let(F.sort_array(starts), covered)
 
-    def count(w: Column) -> Column:
-        windows = F.transform(
-            F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))),
-            lambda a, i: F.xxhash64(a, F.get(w, i + 1), F.get(w, i + 2)))
-        return let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(twice(h)))
+    windows = F.transform(
+        F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))),
+        lambda a, i: F.xxhash64(a, F.get(hashes, i + 1), F.get(hashes, i + 2)))
+    return let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(twice(h)))
 
-    return let(words, count)
 
-
-def text_statistics(text: Column) -> dict[str, Column]:
-    """The base statistics of one text, by name (null text: all 0)."""
-    text = F.coalesce(text, F.lit(""))
-    words = words_of(text)
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """``docs`` with the base statistics of its texts and ``_hashes``, the 64-bit hash of every word in order."""
+    text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return {
-        "n_words": F.size(words).cast("long"),
-        "word_chars": F.char_length(F.regexp_replace(text, SPACES, "")).cast("long"),
-        "n_symbols": (F.char_length(text) - F.char_length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": repeated_words(words).cast("long"),
-    }
-
-
-def ngram_buckets(text: Column, buckets: int) -> Column:
-    """Hash buckets of the words and word pairs of ``text``, in order, repeats kept."""
-
-    def grams(w: Column) -> Column:
-        singles = F.transform(w, lambda a: F.pmod(F.xxhash64(a), F.lit(buckets)).cast("int"))
-        pairs = F.transform(
-            F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))),
-            lambda a, i: F.pmod(F.xxhash64(a, F.get(w, i + 1)), F.lit(buckets)).cast("int"))
-        return F.concat(singles, pairs)
-
-    return let(words_of(text), grams)
-
-
-def bucket_weights(docs: DataFrame, trusted: Column, buckets: int, smoothing: float = 1.0) -> list[float]:
-    """Log ratio of trusted to raw n-gram probability per bucket, counted over all of ``docs``."""
-    grams = docs.select(F.explode(ngram_buckets(F.col("text"), buckets)).alias("bucket"), trusted.alias("trusted"))
-    counts = grams.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("raw"), F.count(F.when(F.col("trusted"), 1)).alias("target"))
-    # One row per bucket: its number is fixed by the parameter, not by the corpus.
-    totals = F.struct(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
-    rows = counts.groupBy().agg(totals.alias("total"), F.collect_list(F.struct("bucket", "raw", "target")).alias("all"))
-    (total, found), = rows.collect()
-    if not found:
-        return [0.0] * buckets
-    import math
+    return (
+        docs.withColumn("_words", words_of(text))
+        .withColumns({
+            "_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
+            "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
+            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
+            "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        })
+        .withColumns({
+            "n_words": F.size("_hashes").cast("long"),
+            "n_repeat_words": repeated_words(F.col("_hashes")).cast("long"),
+        })
+        .drop("_words")
+    )
+
+
+def is_prose(n_words: Column, word_chars: Column, text: Column) -> Column:
+    """Whether a text reads like running prose: at least 50 words, nine in ten characters lower-case letters."""
+    letters = F.regexp_count(text, F.lit(r"\p{Ll}"))
+    return F.coalesce((n_words >= 50) & (letters >= 0.9 * word_chars), F.lit(False))
 
+
+def bucket_weights(docs: DataFrame, buckets: int, smoothing: float = 1.0) -> np.ndarray:
+    """Log ratio of trusted to raw n-gram probability per hash bucket, counted over every row of ``docs``."""
+    words = words_of(F.col("text"))
+    hashed = docs.select(F.col("text"), words.alias("words")).select(
+        F.transform("words", lambda w: F.xxhash64(w)).alias("h"),
+        is_prose(F.size("words"), F.char_length(F.array_join("words", "")), F.col("text")).alias("trusted"))
+    grams = F.concat(
+        F.transform("h", lambda a: a.bitwiseAND(buckets - 1)),
+        F.transform("h", lambda a, i: F.xxhash64(a, F.get("h", i + 1)).bitwiseAND(buckets - 1)))
+    counts = (
+        hashed.select(F.explode(grams).alias("bucket"), F.col("trusted").cast("long").alias("trusted"))
+        .groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("target"))
+    )
+    raw, target = np.zeros(buckets), np.zeros(buckets)
+    for bucket, n, m in counts.collect():  # at most one row per bucket
+        raw[bucket], target[bucket] = n, m
     room = smoothing * buckets
-    empty = math.log((total["raw"] + room) / (total["target"] + room))
-    weights = [empty] * buckets
-    for bucket, raw, target in found:
-        weights[bucket] = empty + math.log((target + smoothing) / (raw + smoothing))
-    return weights
+    return np.log((target + smoothing) / (target.sum() + room)) - np.log((raw + smoothing) / (raw.sum() + room))
 
 
-def judge_quality(docs: DataFrame, buckets: int = 16384, threshold: float = -0.4, min_words: int = 50,
+def judge_quality(docs: DataFrame, buckets: int = 1 << 14, threshold: float = -0.05, min_words: int = 50,
                   max_repeat_percent: int = 50) -> DataFrame:
     """``docs`` with its base statistics, ``base_failed``, ``score`` and ``kept``.
 
     A document fails the base rules with fewer than ``min_words`` words or more than ``max_repeat_percent``
     percent of its words in repeated three-word windows.  Others are kept if the mean log ratio of their
-    n-grams is at least ``threshold``.  Null and empty texts have no words and fail; repeated rows are
-    judged alike, one result per row; an empty table gives an empty result.  Columns of ``docs`` that carry
-    a result's name are replaced.
+    n-grams is at least ``threshold``.  ``buckets`` must be a power of two.  Null and empty texts have no
+    words and fail; repeated rows are judged alike, one result per row; an empty table gives an empty result.
+    Columns of ``docs`` that carry a result's name are replaced.
     """
-    stats = text_statistics(F.col("text"))
+    weights = F.lit(bucket_weights(docs, buckets))
+    ratios = F.transform("_hashes", lambda a, i: F.get(weights, a.bitwiseAND(buckets - 1)) + F.get(
+        weights, F.xxhash64(a, F.get("_hashes", i + 1)).bitwiseAND(buckets - 1)))
+    score = F.aggregate(ratios, F.lit(0.0), lambda total, x: total + x) / F.greatest(
+        2 * F.col("n_words"), F.lit(1))
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    # Trusted texts: running prose with ordinary words, few symbols and no repeated line.
-    words = words_of(F.col("text"))
-    letters = F.char_length(F.regexp_replace(F.coalesce("text", F.lit("")), r"[^\p{Ll}]+", ""))
-    length = F.char_length(F.regexp_replace(F.coalesce("text", F.lit("")), SPACES, ""))
-    trusted = (F.size(words) >= min_words) & (letters >= 0.8 * length)
-    weights = bucket_weights(docs, F.coalesce(trusted, F.lit(False)), buckets)
-    table = F.split(F.lit(",".join(f"{w:.4f}" for w in weights)), ",").cast("array<double>")
-    score = let(
-        ngram_buckets(F.col("text"), buckets),
-        lambda g: F.aggregate(g, F.lit(0.0), lambda total, b: total + F.get(table, b))
-        / F.greatest(F.size(g), F.lit(1)))
     return (
-        docs.withColumns({**stats, "score": score})
-        .withColumn("base_failed", failed)
+        with_statistics(docs)
+        .withColumns({"score": score, "base_failed": failed})
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
+        .drop("_hashes")
     )

@@ -7,7 +7,9 @@ columns a downstream job keeps; texts and other bulky columns stay behind.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from palletry.llm.bpe import encode_texts
 from palletry.llm.quality import judge_quality
 
 
@@ -19,3 +21,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Base text statistics, score and verdict of every document."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return judge_quality(docs).drop("text")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of the token ids and of the decoded text of every document."""
+    docs = encode_texts(table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+    )

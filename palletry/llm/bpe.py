@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
 
@@ -30,7 +31,7 @@ BLANK = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u300
 
 #: Characters worked on at once and words remembered per worker: they bound memory, not results.
 PIECE_CHARS = 1 << 20
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 400_000
 
 
 def word_file(folder: str | None = None) -> str:
@@ -53,7 +54,8 @@ class WordEncoder:
 
     END = "</w>"
 
-    def __init__(self, settings: str) -> None:
+    def __init__(self, settings: str, decodes: bool = True) -> None:
+        self.decodes = decodes
         spec = json.loads(settings)
         letters = byte_letters()
 
@@ -75,9 +77,13 @@ class WordEncoder:
         self.ids = {s: vocabulary[t] for t, s in ids.items()}
         # Entries that their own text's merges do not produce can never appear.
         self.ids = {s: i for s, i in self.ids.items() if len(s) == 1 or self.merged(s) == [i]}
-        self.longest = max(map(len, self.ids))
+        # The longest entry by its last two symbols: how far back from a position to look.
+        self.reach: dict[str, int] = {}
+        for s in self.ids:
+            self.reach[s[-2:]] = max(len(s), self.reach.get(s[-2:], 0))
         self.apart: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, tuple[bytes, str]] = {}
+        self.codes: dict[str, bytes] = {}
+        self.tokens: dict[str, str] = {}
 
     def merged(self, symbols: str) -> list[int]:
         """The encoding of a short symbol string by applying the merges in order."""
@@ -104,13 +110,13 @@ class WordEncoder:
             raw = word.encode("utf-8", "replace").decode("latin-1")
             coded.append((raw[:-1] + chr(ord(raw[-1]) + 256), word))
         coded.sort()
-        ids, longest, texts = self.ids, self.longest, self.texts
+        ids, reach, texts = self.ids, self.reach, self.texts
         path, last = "", [-1]  # the symbols down to the current node, and the last token at each node
         for symbols, word in coded:
             depth = len(os.path.commonprefix((path, symbols)))
             del last[depth + 1 :]
             for end in range(depth + 1, len(symbols) + 1):
-                for start in range(max(0, end - longest), end):
+                for start in range(max(0, end - reach.get(symbols[max(0, end - 2) : end], 1)), end):
                     token = ids.get(symbols[start:end])
                     if token is not None and (not start or self.may_follow(last[start], token)):
                         break
@@ -120,7 +126,9 @@ class WordEncoder:
                 found.append(last[end])
                 end -= len(texts[last[end]])
             found.reverse()
-            self.known[word] = (b"".join(i.to_bytes(4, "little") for i in found), " ".join(map(self.names.get, found)))
+            self.codes[word] = struct.pack(f"<{len(found)}I", *found)
+            if self.decodes:
+                self.tokens[word] = " ".join([self.names[i] for i in found])
 
     def pieces(self, text: str) -> Iterator[str]:
         """``text`` in pieces of bounded length, cut at white space."""
@@ -167,28 +175,29 @@ class WordEncoder:
 
     def release(self, held: list[tuple[int, list[str]]]) -> Iterator[tuple[int, bytes, str]]:
         words = set().union(*(w for _, w in held))
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, words
-        self.known |= {t: (i.to_bytes(4, "little"), t) for t, i in self.special.items()}
+        new = [w for w in words if w not in self.codes]
+        if len(self.codes) + len(new) > KNOWN_WORDS:
+            self.codes, self.tokens, new = {}, {}, words
+        self.codes |= {t: i.to_bytes(4, "little") for t, i in self.special.items()}
+        self.tokens |= {t: t for t in self.special}
         self.learn(w for w in new if w not in self.special)
         for k, words in held:
-            found = [self.known[w] for w in words]
-            yield k, b"".join([f[0] for f in found]), " ".join([f[1] for f in found])
+            text = " ".join(map(self.tokens.__getitem__, words)) if self.decodes else ""
+            yield k, b"".join(map(self.codes.__getitem__, words)), text
 
 
 SPLIT = regex.compile(WORDS.replace(r"\s", BLANK))
 
 
-ENCODERS: dict[int, WordEncoder] = {}
+ENCODERS: dict[tuple[int, bool], WordEncoder] = {}
 
 
-def encoder_for(settings: str) -> WordEncoder:
+def encoder_for(settings: str, decodes: bool = True) -> WordEncoder:
     """One encoder per Python worker and vocabulary, so that words stay known from batch to batch."""
-    key = hash(settings)
+    key = hash(settings), decodes
     if key not in ENCODERS:
         ENCODERS.clear()
-        ENCODERS[key] = WordEncoder(settings)
+        ENCODERS[key] = WordEncoder(settings, decodes)
     return ENCODERS[key]
 
 

@@ -10,7 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palletry.llm.bpe import encode_texts
+from palletry.llm.exact import find_copies
+from palletry.llm.packing import pack_pieces, token_pieces
 from palletry.llm.quality import judge_quality
+from palletry.llm.urls import judge_urls
+
+# Host, path and verdict of the rules that page urls are held against.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +43,20 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
     )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the one that stays of all with the same text."""
+    return find_copies(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 4096."""
+    pieces = token_pieces(table(spark, folder, "documents").select("doc_id", "text"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

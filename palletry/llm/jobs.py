@@ -6,13 +6,16 @@ columns a downstream job keeps; texts and other bulky columns stay behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palletry.llm.bpe import encode_texts
 from palletry.llm.exact import find_copies
+from palletry.llm.html import extract_text
+from palletry.llm.language import identify_languages, learn_languages
 from palletry.llm.packing import pack_pieces, token_pieces
 from palletry.llm.quality import judge_quality
+from palletry.llm.toxicity import learn_toxicity, score_toxicity
 from palletry.llm.urls import judge_urls
 
 # Host, path and verdict of the rules that page urls are held against.
@@ -28,6 +31,34 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def fold(parts: int) -> Column:
+    """A fixed part, from 0, for every document: rows of one part are kept out of training."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them is held out of training."""
+    docs = table(spark, folder, "documents")
+    model = learn_languages(docs.where(fold(4) != 2).select("text", "lang"))
+    found = identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labelled ones is held out of training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").where(fold(5) != 0).select("doc_id", "toxic")
+    model = learn_toxicity(docs.join(labels, "doc_id").select("text", "toxic"))
+    found = score_toxicity(docs, model)
+    return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    found = extract_text(table(spark, folder, "pages").select("page_id", "url", "html")).drop("html")
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Base text statistics, score and verdict of every document."""
     docs = table(spark, folder, "documents").select("doc_id", "text")

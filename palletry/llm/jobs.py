@@ -13,6 +13,8 @@ from palletry.llm.bpe import encode_texts
 from palletry.llm.exact import find_copies
 from palletry.llm.html import extract_text
 from palletry.llm.language import identify_languages, learn_languages
+from palletry.llm.licenses import NOTICES, find_licenses
+from palletry.llm.neardup import find_near_copies
 from palletry.llm.packing import pack_pieces, token_pieces
 from palletry.llm.quality import judge_quality
 from palletry.llm.toxicity import learn_toxicity, score_toxicity
@@ -48,7 +50,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the labelled ones is held out of training."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     labels = table(spark, folder, "labels").where(fold(5) != 0).select("doc_id", "toxic")
-    model = learn_toxicity(docs.join(labels, "doc_id").select("text", "toxic"))
+    model = learn_toxicity(docs, labels)
     found = score_toxicity(docs, model)
     return found.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted")
 
@@ -87,6 +89,17 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     return find_copies(table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the group of near copies it belongs to."""
+    return find_near_copies(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices held by documents."""
+    notices = spark.createDataFrame(NOTICES, "license string, notice string")
+    return find_licenses(table(spark, folder, "documents").select("doc_id", "text"), notices)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 4096."""
     pieces = token_pieces(table(spark, folder, "documents").select("doc_id", "text"))

@@ -180,18 +180,21 @@ def pooled(model: LanguageModel, texts: list[str]) -> np.ndarray:
     return total / np.maximum(letters, 1)[:, None]
 
 
-def learn_languages(labelled: DataFrame, sample: int = 4000, sample_chars: int = 1000) -> LanguageModel:
+def learn_languages(labelled: DataFrame, sample: int = 4000, sample_chars: int = 1000,
+                    most_languages: int = 500) -> LanguageModel:
     """A model of the languages in ``labelled`` (columns ``text`` and ``lang``).
 
     It is fitted to a bounded sample: at most ``sample`` rows, of each up to ``sample_chars`` characters from a
-    random place.  Rows are drawn with weights that favour rare languages.  Null texts and labels are left out.
+    random place.  Rows are drawn with weights that favour rare languages.  Only the ``most_languages`` commonest
+    labels are learned.  Null texts and labels are left out.
     """
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
+    sizes = sizes.orderBy(F.desc("_rows"), "lang").limit(most_languages)
     luck = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
     start = F.pmod(luck, F.greatest(F.char_length("text") - sample_chars, F.lit(1))).cast("int") + 1
     drawn = (
-        rows.join(sizes, "lang")
+        rows.join(F.broadcast(sizes), "lang")
         .select("lang", F.substring(F.col("text"), start, F.lit(sample_chars)).alias("text"),
                 (-F.log((luck + 1) / (1 << 30)) * F.col("_rows")).alias("draw"))
         .orderBy("draw", "text").limit(sample).collect()

@@ -167,22 +167,24 @@ def fit_line(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(slope), float(offset)
 
 
-def learn_toxicity(labelled: DataFrame, toxic: int = 1500, clean: int = 4500) -> ToxicityModel:
-    """A model from ``labelled`` (columns ``text`` and ``toxic``), fitted to a bounded sample.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, toxic: int = 1500, clean: int = 4500) -> ToxicityModel:
+    """A model from the texts of ``docs`` that ``labels`` (columns ``doc_id`` and ``toxic``) marks 1 or 0.
 
-    The sample holds at most ``toxic`` rows with label 1 and ``clean`` with label 0, drawn by a hash of the
-    text, each once, and of each at most 10,000 characters from a random place.  Rows with null text or label are left
-    out; without labels of both kinds the model keeps its built-in list.
+    It is fitted to a bounded sample: at most ``toxic`` labels of 1 and ``clean`` of 0, drawn by a hash of the id,
+    and of each text at most 10,000 characters from a random place.  Only the sample's ids, never texts, are sent
+    to where the texts lie.  Null texts and labels are left out; without labels of both kinds the model keeps its
+    built-in list.
     """
-    rows = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-    luck = F.xxhash64("text")
-    start = F.pmod(luck, F.greatest(F.char_length("text") - 10_000, F.lit(1))).cast("int") + 1
-    part = F.substring(F.col("text"), start, F.lit(10_000)).alias("text")
-    texts, labels = [], []
-    for label, size in ((1, toxic), (0, clean)):
-        for row in rows.where(F.col("toxic") == label).select(part, luck.alias("luck")).orderBy("luck").limit(size).collect():
-            texts.append(row["text"])
-            labels.append(label)
+    luck = F.xxhash64("doc_id")
+    drawn = [labels.where(F.col("toxic") == label).select("doc_id", "toxic").orderBy(luck, "doc_id").limit(size)
+             for label, size in ((1, toxic), (0, clean))]
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.char_length("text") - 10_000, F.lit(1))).cast("int") + 1
+    rows = (
+        docs.where(F.col("text").isNotNull()).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+        .select(F.substring(F.col("text"), start, F.lit(10_000)).alias("text"), "toxic")
+        .limit(toxic + clean).collect()
+    )
+    texts, labels = [r["text"] for r in rows], [int(r["toxic"]) for r in rows]
     if len(set(labels)) < 2:
         return ToxicityModel()
     model = ToxicityModel(dict.fromkeys(INSULTS, 1.0) | learn_insults(texts, labels))

@@ -1,5 +1,5 @@
 """Operators that prepare text corpora for language-model training.
 
 Each module holds one operator as a ``DataFrame -> DataFrame`` function with its own parameters;
-``queries`` applies them to whole tables.
+``jobs`` applies them to whole tables.
 """

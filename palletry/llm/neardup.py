@@ -5,8 +5,8 @@ values, so inverted lists of the values bring them together.  Each text is liste
 many as are needed to be sure that two alike texts meet; common passages then fill no lists.
 
 A list's most central text is compared with the others first, which joins a group of near copies at once without
-its pairs.  Then only pairs across groups are left, in lists that still hold several.  Each pair is estimated from
-the union of its sketches, and those that may be alike are decided on their full shingle sets.
+its pairs.  Then only pairs across groups are left, in lists that still hold several; short signatures sort out most
+of them where they meet.  Each pair left is estimated from the union of its sketches, and those that may be alike are decided on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from palletry.llm.common import smallest_id_per_key
 from palletry.operators.graph import connected_components
 from palletry.session import checkpoint_dir
 
-#: Values kept in a sketch.
-SKETCH = 64
+#: Values kept in a sketch, and bits of the short signature that pairs are held against first.
+SKETCH, BITS = 64, 256
 
 #: Words whose hashes a task remembers; it bounds memory, not results.
 KNOWN_WORDS = 500_000
@@ -59,10 +59,18 @@ class Shingler:
         return np.unique(mixed >> np.uint64(1)).astype(np.int64)
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """One bit of the smallest hash in each of ``BITS`` equal ranges, packed into 64-bit numbers."""
+    ranges, first = np.unique(shingles >> 55, return_index=True)
+    bits = np.zeros(BITS, np.uint8)
+    bits[ranges] = shingles[first] & 1
+    return np.packbits(bits).view(np.int64)
+
+
 def sketched(text: Column, words: int) -> Column:
-    """Per text its number of shingles, its smallest hashes, and a digest of its whole shingle set."""
+    """Per text its number of shingles, smallest hashes and signature, and a digest of its whole shingle set."""
 
-    @F.arrow_udf("struct<n: bigint, sketch: array<bigint>, set_id: binary>")
+    @F.arrow_udf("struct<n: bigint, sketch: array<bigint>, bits: array<bigint>, set_id: binary>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shingler = Shingler(words)
         for texts in batches:
@@ -70,8 +78,9 @@ def sketched(text: Column, words: int) -> Column:
             yield pa.StructArray.from_arrays([
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64())),
+                pa.array([signature(s) for s in sets], pa.list_(pa.int64())),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-            ], ["n", "sketch", "set_id"])
+            ], ["n", "sketch", "bits", "set_id"])
 
     return sketch(text.cast("binary"))
 
@@ -129,11 +138,19 @@ def centres(entries: DataFrame) -> DataFrame:
         F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
 
 
-def pairs_across(entries: DataFrame) -> DataFrame:
-    """Pairs of one list whose texts belong to different groups."""
-    left = entries.select("key", F.col("id").alias("a"), F.col("group").alias("ga"))
-    right = entries.select("key", F.col("id").alias("b"), F.col("group").alias("gb"))
-    return left.join(right, "key").where("a < b and ga != gb").select("a", "b")
+def pairs_across(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one list whose texts belong to different groups, and whose sizes and signatures may be alike."""
+    entries = entries.join(sets.select("id", "n", "bits"), "id")
+    left, right = (
+        entries.select(*[F.col(c).alias(f"{c}_{side}") for c in ("key", "id", "group", "n", "bits")]) for side in "ab")
+    unequal = sum((F.bit_count(F.get("bits_a", F.lit(k)).bitwiseXOR(F.get("bits_b", F.lit(k)))) for k in range(BITS // 64)), F.lit(0))
+    # Ranges whose smallest hash differs disagree in half the cases; five and a half deviations are allowed.
+    miss = (1 - percent / 100) / 2
+    filled = F.least(F.lit(float(BITS)), F.greatest("n_a", "n_b") * (2 - percent / 100))
+    likely = unequal <= miss * filled + 5.5 * F.sqrt(miss * (1 - miss) * filled)
+    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    apart = (F.col("key_a") == F.col("key_b")) & (F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b"))
+    return left.join(right, apart & sizes & likely).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -167,13 +184,15 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 85) -> Data
     named = smallest_id_per_key(rows.where("n > 0").select("doc_id", "n", "set_id"), "set_id", "doc_id")
     named = named.select("doc_id", "n", F.col("keep_id").alias("id")).checkpoint()
     sets = named.where("doc_id = id").select("id").distinct().join(
-        rows.select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"]), "id").checkpoint()
+        rows.select(F.col("doc_id").alias("id"), "n", "sketch", "bits").dropDuplicates(["id"]), "id").checkpoint()
     texts = docs.select(F.col("doc_id").alias("id"), "text").where(F.col("text").isNotNull())
 
     groups = sets.select("id", F.col("id").alias("group")).limit(0)
     entries, links = listed(sets, percent).checkpoint(), None
-    for pairs_of in (centres, pairs_across):
-        more = confirmed(pairs_of(with_groups(entries, groups)), sets, texts, words, percent)
+    for first in (True, False):
+        lists = with_groups(entries, groups)
+        pairs = centres(lists) if first else pairs_across(lists, sets, percent)
+        more = confirmed(pairs, sets, texts, words, percent)
         links = links.union(more) if links else more
         tied = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("key"))
         groups = connected_components(tied).select(F.col("node").alias("id"), F.col("component").alias("group"))

@@ -109,7 +109,11 @@ def expedited_ship_validation(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sla_queue(spark: SparkSession, tables: str) -> DataFrame:
-    return orders.sla_queue(load_warehouse(spark, tables))
+    return orders.sla_queue(load_warehouse(spark, tables), limit=None)
+
+
+def carton_scan_trail(spark: SparkSession, tables: str) -> DataFrame:
+    return floor.carton_scan_trail(load_warehouse(spark, tables))
 
 
 def sla_breach_watch(spark: SparkSession, tables: str) -> DataFrame:

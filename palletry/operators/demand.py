@@ -103,8 +103,8 @@ def unpicked_lines(orders: DataFrame, lines: DataFrame, picks: DataFrame) -> Dat
     """Per (order, item): ordered units, units picked by uncancelled picks, and the units still needed.
 
     Lines inner-join their uncancelled picks on (order, line, item); lines with
-    no such pick drop out.  ``order_qty`` sums the line quantity over the joined
-    rows, ``picked_qty`` the picked quantity.
+    no such pick drop out.  A pick is one unit: ``order_qty`` counts the picks whose
+    line has a quantity, ``picked_qty`` sums the picked quantity.
     """
     live = picks.filter(F.col("status") != "CANCELLED").select(
         "order_number", "line_number", "item_number", "picked_quantity"
@@ -114,7 +114,7 @@ def unpicked_lines(orders: DataFrame, lines: DataFrame, picks: DataFrame) -> Dat
     )
     return (
         joined.groupBy("order_number", "item_number")
-        .agg(F.sum("qty").alias("order_qty"), F.sum("picked_quantity").alias("picked_qty"))
+        .agg(F.count("qty").cast("double").alias("order_qty"), F.sum("picked_quantity").alias("picked_qty"))
         .withColumn("qty_needed", F.col("order_qty") - F.col("picked_qty"))
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_sql() -> dict[str, str]:
     """Report name to SQL text, for every ``.sql`` file in this package."""
     out = {}
     for entry in resources.files(__name__).iterdir():

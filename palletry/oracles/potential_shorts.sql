@@ -21,7 +21,7 @@ t AS (SELECT tran_log_id, trim(tran_type) tran_type, end_tran_date, end_tran_tim
 , ord AS (SELECT order_number, order_date FROM o WHERE order_type IN ('SM','EO','ECOM')
    AND status NOT IN ('SHIPPED','CANCELLED','PACKED','LOADED','S','PROCESSING','SHIPPING','ERROR') AND wcs_status IN ('R','M','P','S','A')
    AND CAST(order_date AS DATE) BETWEEN DATE '2026-11-28' AND DATE '2026-11-30'),
-lines_ AS (SELECT l.order_number, l.item_number, sum(l.qty) order_qty, sum(p.picked_quantity) picked_qty
+lines_ AS (SELECT l.order_number, l.item_number, CAST(count(l.qty) AS DOUBLE) order_qty, sum(p.picked_quantity) picked_qty
   FROM l JOIN ord USING (order_number)
   JOIN p ON p.order_number = l.order_number AND p.line_number = l.line_number AND p.item_number = l.item_number
   WHERE p.status <> 'CANCELLED' GROUP BY 1, 2),

@@ -10,15 +10,15 @@ import os
 import pytest
 
 from palletry import jobs
-from palletry.oracles import oracle_queries
+from palletry.oracles import reference_sql
 from tests.conftest import rows_of
 
-CASES = sorted(oracle_queries())
+CASES = sorted(reference_sql())
 
 
 @pytest.mark.parametrize("name", CASES)
 def test_report_matches_reference_sql(name, spark, duck, data_dir):
-    sql = oracle_queries()[name]
+    sql = reference_sql()[name]
     expected = duck.execute(sql).fetchall()
     columns = [d[0] for d in duck.description]
     df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01"))
@@ -28,7 +28,7 @@ def test_report_matches_reference_sql(name, spark, duck, data_dir):
 
 @pytest.mark.parametrize("name", CASES)
 def test_report_matches_reference_sql_on_odd_rows(name, spark, duck_odd, data_dir):
-    sql = oracle_queries()[name]
+    sql = reference_sql()[name]
     expected = duck_odd.execute(sql).fetchall()
     columns = [d[0] for d in duck_odd.description]
     df = getattr(jobs, name)(spark, os.path.join(data_dir, "odd"))

@@ -77,10 +77,11 @@ class WordEncoder:
         self.ids = {s: vocabulary[t] for t, s in ids.items()}
         # Entries that their own text's merges do not produce can never appear.
         self.ids = {s: i for s, i in self.ids.items() if len(s) == 1 or self.merged(s) == [i]}
-        # The longest entry by its last two symbols: how far back from a position to look.
-        self.reach: dict[str, int] = {}
+        # The lengths of entries by their last three symbols, longest first: how far back from a position to look.
+        lengths: dict[str, set[int]] = {}
         for s in self.ids:
-            self.reach[s[-2:]] = max(len(s), self.reach.get(s[-2:], 0))
+            lengths.setdefault(s[-3:], {len(s[-2:]) if s[-2:] in self.ids else 1, 1}).add(len(s))
+        self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
         self.apart: dict[tuple[int, int], bool] = {}
         self.codes: dict[str, bytes] = {}
         self.tokens: dict[str, str] = {}
@@ -98,9 +99,7 @@ class WordEncoder:
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether the merges leave the two tokens as they are when they stand side by side."""
-        found = self.apart.get((left, right))
-        if found is None:
-            found = self.apart[left, right] = self.merged(self.texts[left] + self.texts[right]) == [left, right]
+        found = self.apart[left, right] = self.merged(self.texts[left] + self.texts[right]) == [left, right]
         return found
 
     def learn(self, words: Iterable[str]) -> None:
@@ -110,15 +109,21 @@ class WordEncoder:
             raw = word.encode("utf-8", "replace").decode("latin-1")
             coded.append((raw[:-1] + chr(ord(raw[-1]) + 256), word))
         coded.sort()
-        ids, reach, texts = self.ids, self.reach, self.texts
+        ids, lengths, texts, apart = self.ids, self.lengths, self.texts, self.apart
         path, last = "", [-1]  # the symbols down to the current node, and the last token at each node
         for symbols, word in coded:
             depth = len(os.path.commonprefix((path, symbols)))
             del last[depth + 1 :]
             for end in range(depth + 1, len(symbols) + 1):
-                for start in range(max(0, end - reach.get(symbols[max(0, end - 2) : end], 1)), end):
-                    token = ids.get(symbols[start:end])
-                    if token is not None and (not start or self.may_follow(last[start], token)):
+                ending = symbols[max(0, end - 3) : end]
+                for length in lengths.get(ending) or lengths.get(ending[-2:]) or (1,):
+                    start = end - length
+                    if start < 0 or (token := ids.get(symbols[start:end])) is None:
+                        continue
+                    if not start:
+                        break
+                    follows = apart.get((last[start], token))
+                    if follows or follows is None and self.may_follow(last[start], token):
                         break
                 last.append(token)
             path, end, found = symbols, len(symbols), []
@@ -142,20 +147,22 @@ class WordEncoder:
             start = blank.start()
         yield text[start:] if start else text
 
-    def words(self, text: str) -> list[str]:
-        """The words of ``text`` in order; special tokens stay whole."""
+    def runs(self, text: str) -> list[str]:
+        """``text`` cut at white space, in order; around special tokens, cut into words."""
         if "<|" in text:
             found: list[str] = []
             for k, part in enumerate(self.split_special.split(text)):
-                found += [part] if k % 2 else self.plain_words(part)
+                found += [part] if k % 2 else SPLIT.findall(self.lowered(part))
             return found
-        return self.plain_words(text)
+        text = self.lowered(text)
+        # Python also splits at the separators 1C to 1F, which belong to words here.
+        return SPLIT.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
-    def plain_words(self, text: str) -> list[str]:
+    def lowered(self, text: str) -> str:
         if not text.isascii():
             # Letters are lowered one by one: no special form for a sigma that ends a word.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return SPLIT.findall(text.lower())
+        return text.lower()
 
     def encode(self, texts: Iterable[str]) -> Iterator[tuple[int, bytes, str]]:
         """For each text, in one or more parts: its position, ids as little-endian 32-bit numbers, decoded text.
@@ -166,7 +173,7 @@ class WordEncoder:
         room = PIECE_CHARS
         for k, text in enumerate(texts):
             for piece in self.pieces(text):
-                held.append((k, self.words(piece)))
+                held.append((k, self.runs(piece)))
                 room -= len(piece)
                 if room <= 0:
                     yield from self.release(held)
@@ -174,16 +181,23 @@ class WordEncoder:
         yield from self.release(held)
 
     def release(self, held: list[tuple[int, list[str]]]) -> Iterator[tuple[int, bytes, str]]:
-        words = set().union(*(w for _, w in held))
-        new = [w for w in words if w not in self.codes]
+        runs = set().union(*(r for _, r in held))
+        new = runs.difference(self.codes)
         if len(self.codes) + len(new) > KNOWN_WORDS:
-            self.codes, self.tokens, new = {}, {}, words
+            self.codes, self.tokens, new = {}, {}, runs
         self.codes |= {t: i.to_bytes(4, "little") for t, i in self.special.items()}
         self.tokens |= {t: t for t in self.special}
-        self.learn(w for w in new if w not in self.special)
-        for k, words in held:
-            text = " ".join(map(self.tokens.__getitem__, words)) if self.decodes else ""
-            yield k, b"".join(map(self.codes.__getitem__, words)), text
+        # Words with punctuation beside them are put together from their parts and remembered as well.
+        parts = {r: SPLIT.findall(r) for r in new.difference(self.special)}
+        self.learn(set().union(*parts.values()).difference(self.codes))
+        for run, words in parts.items():
+            if len(words) > 1:
+                self.codes[run] = b"".join(map(self.codes.__getitem__, words))
+                if self.decodes:
+                    self.tokens[run] = " ".join(map(self.tokens.__getitem__, words))
+        for k, runs in held:
+            text = " ".join(map(self.tokens.__getitem__, runs)) if self.decodes else ""
+            yield k, b"".join(map(self.codes.__getitem__, runs)), text
 
 
 SPLIT = regex.compile(WORDS.replace(r"\s", BLANK))

@@ -5,8 +5,10 @@ values, so inverted lists of the values bring them together.  Each text is liste
 many as are needed to be sure that two alike texts meet; common passages then fill no lists.
 
 A list's most central text is compared with the others first, which joins a group of near copies at once without
-its pairs.  Then only pairs across groups are left, in lists that still hold several; short signatures sort out most
-of them where they meet.  Each pair left is estimated from the union of its sketches, and those that may be alike are decided on their full shingle sets.
+its pairs.  Texts that still share a list with another group are then described by their whole shingle sets: one
+that does not share enough of its set with other groups' texts of some size can have no partner there and leaves,
+which makes further values rare.  The few that stay meet in lists by value and size.  Each pair is estimated from
+the union of its sketches, and those that may be alike are decided on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -24,8 +26,11 @@ from palletry.llm.common import smallest_id_per_key
 from palletry.operators.graph import connected_components
 from palletry.session import checkpoint_dir
 
-#: Values kept in a sketch, and bits of the short signature that pairs are held against first.
-SKETCH, BITS = 64, 256
+#: Values kept in a sketch.
+SKETCH = 64
+
+#: Width of a class of set sizes, and how often texts without a possible partner are sorted out (it only saves work).
+CLASS_WIDTH, SORTING_ROUNDS = 1.03, 3
 
 #: Words whose hashes a task remembers; it bounds memory, not results.
 KNOWN_WORDS = 500_000
@@ -59,18 +64,10 @@ class Shingler:
         return np.unique(mixed >> np.uint64(1)).astype(np.int64)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """One bit of the smallest hash in each of ``BITS`` equal ranges, packed into 64-bit numbers."""
-    ranges, first = np.unique(shingles >> 55, return_index=True)
-    bits = np.zeros(BITS, np.uint8)
-    bits[ranges] = shingles[first] & 1
-    return np.packbits(bits).view(np.int64)
-
-
 def sketched(text: Column, words: int) -> Column:
-    """Per text its number of shingles, smallest hashes and signature, and a digest of its whole shingle set."""
+    """Per text its number of shingles, smallest hashes, and a digest of its whole shingle set."""
 
-    @F.arrow_udf("struct<n: bigint, sketch: array<bigint>, bits: array<bigint>, set_id: binary>")
+    @F.arrow_udf("struct<n: bigint, sketch: array<bigint>, set_id: binary>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shingler = Shingler(words)
         for texts in batches:
@@ -78,13 +75,24 @@ def sketched(text: Column, words: int) -> Column:
             yield pa.StructArray.from_arrays([
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64())),
-                pa.array([signature(s) for s in sets], pa.list_(pa.int64())),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-            ], ["n", "sketch", "bits", "set_id"])
+            ], ["n", "sketch", "set_id"])
 
     return sketch(text.cast("binary"))
 
 
+def shingle_sets(text: Column, words: int) -> Column:
+    """The whole shingle set of ``text``."""
+
+    @F.arrow_udf("array<bigint>")
+    def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        shingler = Shingler(words)
+        for texts in batches:
+            yield pa.array([shingler.shingles(t.as_py() or b"") for t in texts], pa.list_(pa.int64()))
+
+    return whole(text.cast("binary"))
+
+
 def alike(left: Column, right: Column, words: int, percent: int) -> Column:
     """Whether the full shingle sets of two texts have a Jaccard similarity of at least ``percent``."""
 
@@ -138,19 +146,68 @@ def centres(entries: DataFrame) -> DataFrame:
         F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
 
 
-def pairs_across(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one list whose texts belong to different groups, and whose sizes and signatures may be alike."""
-    entries = entries.join(sets.select("id", "n", "bits"), "id")
-    left, right = (
-        entries.select(*[F.col(c).alias(f"{c}_{side}") for c in ("key", "id", "group", "n", "bits")]) for side in "ab")
-    unequal = sum((F.bit_count(F.get("bits_a", F.lit(k)).bitwiseXOR(F.get("bits_b", F.lit(k)))) for k in range(BITS // 64)), F.lit(0))
-    # Ranges whose smallest hash differs disagree in half the cases; five and a half deviations are allowed.
-    miss = (1 - percent / 100) / 2
-    filled = F.least(F.lit(float(BITS)), F.greatest("n_a", "n_b") * (2 - percent / 100))
-    likely = unequal <= miss * filled + 5.5 * F.sqrt(miss * (1 - miss) * filled)
-    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    apart = (F.col("key_a") == F.col("key_b")) & (F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b"))
-    return left.join(right, apart & sizes & likely).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+def shared_across(values: DataFrame, reach: int) -> DataFrame:
+    """``values`` that several groups use, with their number of ``uses``.
+
+    ``near`` says for each size class from ``reach`` below the text's own to ``reach`` above whether a text of
+    another group and that class has the value too.
+    """
+    owners = values.groupBy("value", "class").agg(
+        F.count(F.lit(1)).alias("uses"), F.min("group").alias("low"), F.max("group").alias("high"))
+    owners = owners.groupBy("value").agg(  # as many entries as there are size classes, at most
+        F.sum("uses").alias("uses"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.map_from_entries(F.collect_list(F.struct("class", F.struct("low", "high")))).alias("owners"))
+    found = values.join(owners.where("low < high").drop("low", "high"), "value")
+    near = []
+    for step in range(-reach, reach + 1):
+        owner = F.try_element_at("owners", F.col("class") + step)
+        near.append(F.coalesce((owner.low != F.col("group")) | (owner.high != F.col("group")), F.lit(False)))
+    return found.select("id", "n", "class", "group", "value", "uses", F.array(*near).alias("near"))
+
+
+def possible_partners(shared: DataFrame, reach: int, share: float) -> DataFrame:
+    """``id, partners``: the size classes in which a text may have an alike one, of those that have any.
+
+    Alike sets of sizes n and m have at least share / (1 + share) * (n + m) values in common.  ``common`` counts the
+    values that the text shares with the class, ``spare`` how many of them are enough to meet every partner.
+    """
+    counts = [F.sum(F.get("near", F.lit(k)).cast("int")).alias(f"c{k}") for k in range(2 * reach + 1)]
+    partners = []
+    for k in range(2 * reach + 1):
+        other, common = F.col("class") + (k - reach), F.col(f"c{k}")
+        smallest = F.pow(F.lit(CLASS_WIDTH), other)
+        needed = F.ceil(share / (1 + share) * (F.col("n") + F.greatest(smallest, share * F.col("n"))) - 1e-6)
+        partners.append(F.when((common >= needed) & (share * smallest <= F.col("n") + 1e-6), F.struct(
+            F.lit(k).alias("k"), other.alias("other"), common.alias("common"),
+            (common - needed + 1).cast("int").alias("spare"))))
+    found = shared.groupBy("id", "n", "class").agg(*counts).select("id", F.array_compact(F.array(*partners)).alias("partners"))
+    return found.where(F.size("partners") > 0)
+
+
+def pairs_across(lists: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of texts from different groups that have enough values in common with each other's size class."""
+    share = percent / 100
+    reach = math.ceil(-math.log(share) / math.log(CLASS_WIDTH)) if share < 1 else 1
+    sets = lists.select("id", "group").distinct().join(texts, "id").dropDuplicates(["id"]).select(
+        "id", "group", shingle_sets(F.col("text"), words).alias("set"))
+    size = F.size("set")
+    values = sets.select("id", "group", size.alias("n"), F.floor(F.log(size) / math.log(CLASS_WIDTH)).cast("int").alias("class"),
+                         F.explode("set").alias("value")).checkpoint()
+    for _ in range(SORTING_ROUNDS):
+        shared = shared_across(values, reach).checkpoint()
+        partners = possible_partners(shared, reach, share).checkpoint()
+        values = shared.join(partners, "id", "left_semi").select("id", "n", "class", "group", "value")
+
+    wanted = shared.join(partners, "id").select("*", F.explode("partners").alias("p")).where(F.get("near", F.col("p.k")))
+    entries = wanted.select("id", "n", "class", "group", "uses", "value", "p.other", "p.common", "p.spare").groupBy(
+        "id", "n", "class", "group", "other", "common", "spare").agg(F.collect_list(F.struct("uses", "value")).alias("found"))
+    entries = entries.select("*", F.explode(F.slice(F.sort_array("found"), F.lit(1), F.col("spare"))).alias("v")).select(
+        "id", "n", "class", "group", "other", "common", F.col("v.value").alias("value")).checkpoint()
+    left, right = (entries.select(*[F.col(c).alias(f"{c}_{side}") for c in entries.columns]) for side in "ab")
+    meet = (F.col("value_a") == F.col("value_b")) & (F.col("class_a") == F.col("other_b")) & (F.col("other_a") == F.col("class_b"))
+    apart = (F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b"))
+    enough = share / (1 + share) * (F.col("n_a") + F.col("n_b")) <= F.least("common_a", "common_b") + 1e-6
+    return left.join(right, meet & apart & enough).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -184,14 +241,14 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 85) -> Data
     named = smallest_id_per_key(rows.where("n > 0").select("doc_id", "n", "set_id"), "set_id", "doc_id")
     named = named.select("doc_id", "n", F.col("keep_id").alias("id")).checkpoint()
     sets = named.where("doc_id = id").select("id").distinct().join(
-        rows.select(F.col("doc_id").alias("id"), "n", "sketch", "bits").dropDuplicates(["id"]), "id").checkpoint()
+        rows.select(F.col("doc_id").alias("id"), "n", "sketch").dropDuplicates(["id"]), "id").checkpoint()
     texts = docs.select(F.col("doc_id").alias("id"), "text").where(F.col("text").isNotNull())
 
     groups = sets.select("id", F.col("id").alias("group")).limit(0)
     entries, links = listed(sets, percent).checkpoint(), None
     for first in (True, False):
         lists = with_groups(entries, groups)
-        pairs = centres(lists) if first else pairs_across(lists, sets, percent)
+        pairs = centres(lists) if first else pairs_across(lists, texts, words, percent)
         more = confirmed(pairs, sets, texts, words, percent)
         links = links.union(more) if links else more
         tied = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("key"))

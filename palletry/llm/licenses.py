@@ -69,7 +69,8 @@ def find_licenses(docs: DataFrame, notices: DataFrame, percent: int = 80, most_b
     """``doc_id, license, containment``: licenses of which a text holds a notice.
 
     ``notices`` has ``license`` and ``notice``.  A notice is held if at least ``percent`` in a hundred of its
-    five-word shingles are in the text; ``containment`` is the largest such share.  A notice of fewer than five
+    five-word shingles are in the text; ``containment`` is the largest such share.  Of notices that differ in
+    little more than a version, only the better match of a passage counts.  A notice of fewer than five
     words must be a sentence or line of its own.  Null and empty texts hold nothing and have no row; rows that
     repeat a ``doc_id`` count as one document; empty tables give an empty result; other columns are ignored.
     The notices' bands travel with the plan: more than ``most_bands`` are refused, as a list for several runs.
@@ -88,9 +89,17 @@ def find_licenses(docs: DataFrame, notices: DataFrame, percent: int = 80, most_b
         "doc_id", "license", "notice", F.explode("window").alias("shingle")).distinct()
     wanted = known.select("license", "notice", F.explode("window").alias("shingle")).distinct()
     sizes = wanted.groupBy("license", "notice").agg(F.count(F.lit(1)).alias("size"))
-    counted = held.join(wanted, ["license", "notice", "shingle"]).groupBy("doc_id", "license", "notice").agg(
-        F.count(F.lit(1)).alias("shared"))
-    return (
-        counted.join(sizes, ["license", "notice"]).where(100 * F.col("shared") >= percent * F.col("size"))
-        .groupBy("doc_id", "license").agg(F.max(F.col("shared") / F.col("size")).alias("containment"))
-    )
+    shared = held.join(wanted, ["license", "notice", "shingle"]).groupBy("doc_id", "license", "notice").agg(
+        F.collect_list("shingle").alias("shared"))  # a notice's shingles at most
+    enough = shared.join(sizes, ["license", "notice"]).where(100 * F.size("shared") >= percent * F.col("size"))
+    share = (F.size("shared") / F.col("size")).alias("containment")
+    every = enough.select("doc_id", "license", share, "shared").groupBy("doc_id").agg(
+        F.collect_list(F.struct("license", "containment", "shared")).alias("every"))
+
+    def outdone(match: Column) -> Column:
+        return F.exists("every", lambda other: (other.containment > match.containment) & (
+            F.size(F.array_except(match.shared, other.shared)) == 0))
+
+    best = every.select("doc_id", F.explode(F.filter("every", lambda match: ~outdone(match))).alias("match"))
+    return best.select("doc_id", "match.license", "match.containment").groupBy("doc_id", "license").agg(
+        F.max("containment").alias("containment"))

@@ -32,6 +32,9 @@ SKETCH = 64
 #: Width of a class of set sizes, and how often texts without a possible partner are sorted out (it only saves work).
 CLASS_WIDTH, SORTING_ROUNDS = 1.03, 3
 
+#: Ids that are sent to every executor at most (8 bytes each); more are joined by a shuffle of the texts.
+FEW_IDS = 500_000
+
 #: Words whose hashes a task remembers; it bounds memory, not results.
 KNOWN_WORDS = 500_000
 
@@ -188,11 +191,12 @@ def pairs_across(lists: DataFrame, texts: DataFrame, words: int, percent: int) -
     """Pairs of texts from different groups that have enough values in common with each other's size class."""
     share = percent / 100
     reach = math.ceil(-math.log(share) / math.log(CLASS_WIDTH)) if share < 1 else 1
-    sets = lists.select("id", "group").distinct().join(texts, "id").dropDuplicates(["id"]).select(
-        "id", "group", shingle_sets(F.col("text"), words).alias("set"))
+    groups = lists.select("id", "group").distinct().checkpoint()
+    sets = texts_of(groups.select("id"), texts).select("id", shingle_sets(F.col("text"), words).alias("set"))
     size = F.size("set")
-    values = sets.select("id", "group", size.alias("n"), F.floor(F.log(size) / math.log(CLASS_WIDTH)).cast("int").alias("class"),
-                         F.explode("set").alias("value")).checkpoint()
+    size_class = F.floor(F.log(size) / math.log(CLASS_WIDTH)).cast("int")
+    values = groups.join(sets.dropDuplicates(["id"]), "id").select(
+        "id", "group", size.alias("n"), size_class.alias("class"), F.explode("set").alias("value")).checkpoint()
     for _ in range(SORTING_ROUNDS):
         shared = shared_across(values, reach).checkpoint()
         partners = possible_partners(shared, reach, share).checkpoint()
@@ -210,6 +214,12 @@ def pairs_across(lists: DataFrame, texts: DataFrame, words: int, percent: int) -
     return left.join(right, meet & apart & enough).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
+def texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` with one of ``ids``; long texts stay where they are while the ids are few."""
+    ids = ids.distinct().checkpoint()
+    return texts.join(F.broadcast(ids) if ids.count() <= FEW_IDS else ids, "id", "left_semi")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` that are alike: first by the sketch of their union, then on their full sets."""
     a = sets.select(F.col("id").alias("a"), F.col("sketch").alias("sa"))
@@ -219,7 +229,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, p
     share = percent / 100
     least = share - 5 * math.sqrt(share * (1 - share) / SKETCH)
     likely = pairs.distinct().join(a, "a").join(b, "b").where(both >= least * F.size(union)).select("a", "b").checkpoint()
-    wanted = texts.join(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id")
+    wanted = texts_of(likely.select(F.explode(F.array("a", "b")).alias("id")), texts)
     full = likely.join(wanted.select(F.col("id").alias("a"), F.col("text").alias("ta")), "a").join(
         wanted.select(F.col("id").alias("b"), F.col("text").alias("tb")), "b")
     return full.where(alike(F.col("ta"), F.col("tb"), words, percent)).select("a", "b").checkpoint()

@@ -1,11 +1,9 @@
-"""License notices in texts, found by MinHash bands over overlapping windows.
+"""License notices in texts, found by the five-word shingles they share.
 
-Texts and notices are cut into sentences and lines, and these into overlapping windows of five-word shingles.  A
-window has one minimum per hash function, each a band of its own: a notice that fills half a window misses all
-twelve with a chance of one in four thousand.  Windows that share a band with a notice are checked exactly: the
-notice is reported if the text holds enough of its shingles.
+Every shingle of every text is looked up among the notices' own, where the text lies; only matches are moved.  A
+notice is reported if the text holds enough of its shingles, wherever in a sentence it stands.
 
-All of it is built-in column expressions.  Windows are tested where the text lies, and only matches are moved.
+All of it is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -13,13 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palletry.llm.common import SPACES, let, words_of
+from palletry.llm.common import let
 
-#: Shingles per window and from one window to the next.
-WINDOW, STEP = 12, 6
-
-# One number per hash function; a shingle's hash is combined with each by exclusive or.
-SEEDS = tuple((k * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % (1 << 62) for k in range(1, 13))
+#: Shingles of notices that are sent to every executor at most (16 bytes each); more are joined by a shuffle.
+FEW_SHINGLES = 1_000_000
 
 # Usual wordings of license notices, by license.
 NOTICES = [
@@ -37,35 +32,39 @@ NOTICES = [
 ]
 
 
+def plain_words(text: Column) -> Column:
+    """The words of ``text``: runs of letters and digits, so that commas and comment marks do not matter."""
+    return F.array_remove(F.split(text, r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
 def sentences(text: Column) -> Column:
-    """The sentences and lines of ``text`` in lower case, without the mark that ends them."""
-    parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"(?<=[.!?])[\x20\x09-\x0D]+|[\n\r]+")
-    return F.transform(parts, lambda s: F.rtrim(s, F.lit(".!? \t")))
+    """The sentences and lines of ``text``."""
+    return F.split(text, r"(?<=[.!?])[\x20\x09-\x0D]+|[\n\r]+")
 
 
-def shingles(sentence: Column) -> Column:
-    """Hashes of the five-word shingles of ``sentence``, in order; fewer words are one shingle, none give none."""
+def five_words(text: Column) -> Column:
+    """Hashes of the five-word shingles of ``text``."""
 
     def hashes(w: Column) -> Column:
-        five = F.transform(F.slice(w, 1, F.greatest(F.size(w) - 4, F.lit(0))), lambda a, i: F.xxhash64(
+        return F.transform(F.slice(w, 1, F.greatest(F.size(w) - 4, F.lit(0))), lambda a, i: F.xxhash64(
             a, F.get(w, i + 1), F.get(w, i + 2), F.get(w, i + 3), F.get(w, i + 4)))
-        return F.when(F.size(w) >= 5, five).when(F.size(w) > 0, F.array(F.xxhash64(F.array_join(w, " ")))).otherwise(
-            F.array().cast("array<bigint>"))
 
-    return let(words_of(sentence), hashes)
+    return let(F.transform(plain_words(text), lambda w: F.xxhash64(w)), hashes)
+
+
+def few_words(sentence: Column) -> Column:
+    """The hash of a ``sentence`` of one to four words, as an array; others give none."""
+    return let(plain_words(sentence), lambda w: F.when(
+        F.size(w).between(1, 4), F.array(F.xxhash64(F.array_join(w, " ")))).otherwise(F.array().cast("array<bigint>")))
 
 
-def windows(rows: DataFrame, text: str, *keep: str) -> DataFrame:
-    """``keep``, ``window`` (its shingles) and ``bands`` (its minima) for every window of column ``text``."""
-    found = rows.select(*keep, F.explode(sentences(F.col(text))).alias("_sentence")).select(
-        *keep, shingles(F.col("_sentence")).alias("_all")).where(F.size("_all") > 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("_all") - STEP, F.lit(1)), F.lit(STEP))
-    cut = found.select(*keep, F.explode(F.transform(starts, lambda s: F.slice("_all", s, WINDOW))).alias("window"))
-    minima = [F.array_min(F.transform("window", lambda x, s=seed: x.bitwiseXOR(F.lit(s)))) for seed in SEEDS]
-    return cut.withColumn("bands", F.array(*minima))
+def shingles(text: Column) -> Column:
+    """The distinct shingles of ``text``: five words of a sentence, or a whole sentence of fewer."""
+    parts = F.transform(sentences(F.lower(F.coalesce(text, F.lit("")))), lambda s: F.concat(five_words(s), few_words(s)))
+    return F.array_distinct(F.flatten(parts))
 
 
-def find_licenses(docs: DataFrame, notices: DataFrame, percent: int = 80, most_bands: int = 200_000) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, license, containment``: licenses of which a text holds a notice.
 
     ``notices`` has ``license`` and ``notice``.  A notice is held if at least ``percent`` in a hundred of its
@@ -73,25 +72,17 @@ def find_licenses(docs: DataFrame, notices: DataFrame, percent: int = 80, most_b
     little more than a version, only the better match of a passage counts.  A notice of fewer than five
     words must be a sentence or line of its own.  Null and empty texts hold nothing and have no row; rows that
     repeat a ``doc_id`` count as one document; empty tables give an empty result; other columns are ignored.
-    The notices' bands travel with the plan: more than ``most_bands`` are refused, as a list for several runs.
     """
-    notices = notices.where(F.col("notice").isNotNull()).select("license", "notice").distinct()
-    known = windows(notices, "notice", "license", "notice")
-    bands = {r[0] for r in known.select(F.explode("bands")).limit(most_bands + 1).collect()}
-    if len(bands) > most_bands:
-        raise ValueError("too many license notices for one run")
-    hit = F.exists("bands", lambda b: b.isin(*bands)) if bands else F.lit(False)
-    found = windows(docs.select("doc_id", "text"), "text", "doc_id").where(hit)
-
-    matched = found.select("doc_id", "window", F.explode("bands").alias("band"))
-    owners = known.select("license", "notice", F.explode("bands").alias("band")).distinct()
-    held = matched.join(owners, "band").select(
-        "doc_id", "license", "notice", F.explode("window").alias("shingle")).distinct()
-    wanted = known.select("license", "notice", F.explode("window").alias("shingle")).distinct()
-    sizes = wanted.groupBy("license", "notice").agg(F.count(F.lit(1)).alias("size"))
-    shared = held.join(wanted, ["license", "notice", "shingle"]).groupBy("doc_id", "license", "notice").agg(
-        F.collect_list("shingle").alias("shared"))  # a notice's shingles at most
-    enough = shared.join(sizes, ["license", "notice"]).where(100 * F.size("shared") >= percent * F.col("size"))
+    known = notices.where(F.col("notice").isNotNull()).select(
+        "license", F.xxhash64("license", "notice").alias("notice"), shingles(F.col("notice")).alias("all")).distinct()
+    wanted = known.select("notice", F.explode("all").alias("shingle"))
+    sizes = known.select("license", "notice", F.size("all").alias("size"))
+    if wanted.count() <= FEW_SHINGLES:
+        wanted, sizes = F.broadcast(wanted), F.broadcast(sizes)
+
+    held = docs.select("doc_id", F.explode(shingles(F.col("text"))).alias("shingle")).join(wanted, "shingle")
+    shared = held.groupBy("doc_id", "notice").agg(F.collect_set("shingle").alias("shared"))  # a notice's at most
+    enough = shared.join(sizes, "notice").where(100 * F.size("shared") >= percent * F.col("size"))
     share = (F.size("shared") / F.col("size")).alias("containment")
     every = enough.select("doc_id", "license", share, "shared").groupBy("doc_id").agg(
         F.collect_list(F.struct("license", "containment", "shared")).alias("every"))

@@ -297,6 +297,23 @@ def test_license_notices_are_found_within_texts(spark):
     assert find_licenses(table(spark, texts), notices.limit(0)).count() == 0
 
 
+def licenses_in(spark, texts):
+    """The licenses found in each text."""
+    notices = spark.createDataFrame(NOTICES, "license string, notice string")
+    found = [set() for _ in texts]
+    for row in find_licenses(table(spark, texts), notices).collect():
+        found[row.doc_id].add(row.license)
+    return found
+
+
+def test_license_notices_are_found_in_mid_sentence(spark):
+    around = [(prose(20, k), prose(20, 50 + k)) for k in range(20)]
+    texts = ["This dataset is licensed under CC BY 4.0.",
+             "Our code is licensed under the Apache License, Version 2.0 and may be used freely.",
+             *(f"{a} released under the MIT License, {b}" for a, b in around)]
+    assert licenses_in(spark, texts) == [{"CC-BY-4.0"}, {"Apache-2.0"}, *[{"MIT"}] * 20]
+
+
 def test_pipeline_keeps_one_clean_document_of_each_group(spark, data_dir):
     import corpus_pipeline
 

@@ -1,7 +1,7 @@
 """License notices in texts, found by the five-word shingles they share.
 
 Every shingle of every text is looked up among the notices' own, where the text lies; only matches are moved.  A
-notice is reported if the text holds enough of its shingles, wherever in a sentence it stands.
+notice is reported if the text holds enough of its shingles, wherever it stands and however its lines are broken.
 
 All of it is built-in column expressions.
 """
@@ -38,8 +38,9 @@ def plain_words(text: Column) -> Column:
 
 
 def sentences(text: Column) -> Column:
-    """The sentences and lines of ``text``."""
-    return F.split(text, r"(?<=[.!?])[\x20\x09-\x0D]+|[\n\r]+")
+    """The sentences of ``text``, which may run over several lines, and its lines, cut into sentences."""
+    end = r"(?<=[.!?])[\x20\x09-\x0D]+"
+    return F.concat(F.split(text, end), F.split(text, rf"{end}|[\n\r]+"))
 
 
 def five_words(text: Column) -> Column:
@@ -59,9 +60,14 @@ def few_words(sentence: Column) -> Column:
 
 
 def shingles(text: Column) -> Column:
-    """The distinct shingles of ``text``: five words of a sentence, or a whole sentence of fewer."""
-    parts = F.transform(sentences(F.lower(F.coalesce(text, F.lit("")))), lambda s: F.concat(five_words(s), few_words(s)))
-    return F.array_distinct(F.flatten(parts))
+    """The distinct shingles of ``text``: any five words in a row, and whole sentences and lines of fewer."""
+    return let(F.lower(F.coalesce(text, F.lit(""))), lambda t: F.array_distinct(
+        F.concat(five_words(t), F.flatten(F.transform(sentences(t), few_words)))))
+
+
+def notice_shingles(notice: Column) -> Column:
+    """The distinct shingles that a text with ``notice`` holds: five words in a row, or the whole of a shorter notice."""
+    return let(F.lower(notice), lambda t: F.array_distinct(F.concat(five_words(t), few_words(t))))
 
 
 def find_licenses(docs: DataFrame, notices: DataFrame, percent: int = 80) -> DataFrame:
@@ -74,7 +80,7 @@ def find_licenses(docs: DataFrame, notices: DataFrame, percent: int = 80) -> Dat
     repeat a ``doc_id`` count as one document; empty tables give an empty result; other columns are ignored.
     """
     known = notices.where(F.col("notice").isNotNull()).select(
-        "license", F.xxhash64("license", "notice").alias("notice"), shingles(F.col("notice")).alias("all")).distinct()
+        "license", F.xxhash64("license", "notice").alias("notice"), notice_shingles(F.col("notice")).alias("all")).distinct()
     wanted = known.select("notice", F.explode("all").alias("shingle"))
     sizes = known.select("license", "notice", F.size("all").alias("size"))
     if wanted.count() <= FEW_SHINGLES:

@@ -314,6 +314,13 @@ def test_license_notices_are_found_in_mid_sentence(spark):
     assert licenses_in(spark, texts) == [{"CC-BY-4.0"}, {"Apache-2.0"}, *[{"MIT"}] * 20]
 
 
+def test_license_notices_are_found_across_line_breaks(spark):
+    wrapped = ["This work is licensed under the\nGNU General Public License, version 3.", "Released under\nthe MIT License.",
+               "# Licensed under the Apache\n# License, Version 2.0.", "Licensed under CC\r\nBY 4.0.", "All rights\nreserved."]
+    texts = [f"{prose(20, k)}.\n{w}\n{prose(20, 50 + k)}" for k, w in enumerate(wrapped)]
+    assert licenses_in(spark, texts) == [{"GPL-3.0"}, {"MIT"}, {"Apache-2.0"}, {"CC-BY-4.0"}, {"proprietary"}]
+
+
 def test_pipeline_keeps_one_clean_document_of_each_group(spark, data_dir):
     import corpus_pipeline
 

@@ -8,6 +8,8 @@ All of it is built-in column expressions.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,12 @@ from palletry.llm.common import let
 #: Shingles of notices that are sent to every executor at most (16 bytes each); more are joined by a shuffle.
 FEW_SHINGLES = 1_000_000
 
-# Usual wordings of license notices, by license.
+GNU_HEADER = (
+    "This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as "
+    "published by the Free Software Foundation, either version {version} of the License, or (at your option) any later "
+    "version.")
+
+# Usual wordings of license notices, the headers of source files and whole license texts, by license.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -29,6 +36,19 @@ NOTICES = [
     ("BSD-3-Clause", "Released under the 3-Clause BSD License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("proprietary", "All rights reserved."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                   "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
+                   "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+                   "governing permissions and limitations under the License."),
+    ("GPL-2.0", GNU_HEADER.format(work="program", name="General Public License", version="2")),
+    ("GPL-3.0", GNU_HEADER.format(work="program", name="General Public License", version="3")),
+    ("LGPL-2.1", GNU_HEADER.format(work="library", name="Lesser General Public License", version="2.1")),
+    ("LGPL-3.0", GNU_HEADER.format(work="library", name="Lesser General Public License", version="3")),
+    ("AGPL-3.0", GNU_HEADER.format(work="program", name="Affero General Public License", version="3")),
+    *sorted((f.name.removesuffix(".txt"), f.read_text("utf-8"))
+            for f in files("palletry.llm").joinpath("license_texts").iterdir()),
 ]
 
 
@@ -74,9 +94,9 @@ def find_licenses(docs: DataFrame, notices: DataFrame, percent: int = 80) -> Dat
     """``doc_id, license, containment``: licenses of which a text holds a notice.
 
     ``notices`` has ``license`` and ``notice``.  A notice is held if at least ``percent`` in a hundred of its
-    five-word shingles are in the text; ``containment`` is the largest such share.  Of notices that differ in
-    little more than a version, only the better match of a passage counts.  A notice of fewer than five
-    words must be a sentence or line of its own.  Null and empty texts hold nothing and have no row; rows that
+    five-word shingles are in the text; ``containment`` is the largest such share.  Of notices of
+    different licenses that share a passage, one whose shared shingles are all among another's does not count.  A
+    notice of fewer than five words must be a sentence or line of its own.  Null and empty texts hold nothing and have no row; rows that
     repeat a ``doc_id`` count as one document; empty tables give an empty result; other columns are ignored.
     """
     known = notices.where(F.col("notice").isNotNull()).select(
@@ -94,8 +114,11 @@ def find_licenses(docs: DataFrame, notices: DataFrame, percent: int = 80) -> Dat
         F.collect_list(F.struct("license", "containment", "shared")).alias("every"))
 
     def outdone(match: Column) -> Column:
-        return F.exists("every", lambda other: (other.containment > match.containment) & (
-            F.size(F.array_except(match.shared, other.shared)) == 0))
+        def better(other: Column) -> Column:
+            more = (F.size(other.shared) > F.size(match.shared)) | (other.containment > match.containment)
+            return more & (other.license != match.license) & (F.size(F.array_except(match.shared, other.shared)) == 0)
+
+        return F.exists("every", better)
 
     best = every.select("doc_id", F.explode(F.filter("every", lambda match: ~outdone(match))).alias("match"))
     return best.select("doc_id", "match.license", "match.containment").groupBy("doc_id", "license").agg(

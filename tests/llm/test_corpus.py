@@ -321,6 +321,26 @@ def test_license_notices_are_found_across_line_breaks(spark):
     assert licenses_in(spark, texts) == [{"GPL-3.0"}, {"MIT"}, {"Apache-2.0"}, {"CC-BY-4.0"}, {"proprietary"}]
 
 
+def test_license_texts_and_headers_are_found_whole_and_partly_changed(spark):
+    whole = {name: text for name, text in NOTICES if len(text) > 600}
+    draw = random.Random(2)
+
+    def changed(text: str) -> str:
+        words = text.split()
+        for _ in range(len(words) // 50):
+            words[draw.randrange(len(words))] = draw.choice(VOCABULARY)
+        return " ".join(words)
+
+    header = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU "
+              "General Public License as published by\n# the Free Software Foundation; either version 2 of the License, "
+              "or\n# (at your option) any later version.\n")
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"]
+    texts = [header, *(whole[n] for n in names), *(f"{prose(30, 1)}\n{changed(whole[n])}" for n in names)]
+    assert licenses_in(spark, texts) == [{"GPL-2.0"}, *({n} for n in names * 2)]
+    half = whole["MIT"][: len(whole["MIT"]) // 2]
+    assert licenses_in(spark, [half]) == [set()]
+
+
 def test_pipeline_keeps_one_clean_document_of_each_group(spark, data_dir):
     import corpus_pipeline
 

@@ -25,6 +25,20 @@ from palletry.session import work_dir
 LEAST_LANGUAGE_SHARE = 0.4
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of its own for every row; written first, so that retried tasks see the same."""
+    place = os.path.join(work_dir(spark, "corpus"), uuid.uuid4().hex)
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(place)
+    return spark.read.parquet(place)
+
+
+def first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of each group in ``groups`` (``_row, group``) the row with the smallest ``doc_id``; rows without one come last."""
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("group").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter or without a main language."""
     judged = identify_languages(docs.withColumn("_row", F.struct("*")), learn_languages(docs.select("text", "lang")))
@@ -38,13 +52,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents with the same text, keep the one with the smallest id."""
-    return docs.join(find_copies(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Of rows with the same text, keep one: that with the smallest id."""
+    rows = numbered(spark, docs)
+    found = find_copies(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return first_of_groups(rows, found.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group")))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    return docs.join(find_near_copies(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Of each group of near copies, keep one row: that with the smallest id."""
+    rows = numbered(spark, docs)
+    found = find_near_copies(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return first_of_groups(rows, found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -341,6 +341,19 @@ def test_license_texts_and_headers_are_found_whole_and_partly_changed(spark):
     assert licenses_in(spark, [half]) == [set()]
 
 
+def test_copy_stages_keep_one_row_of_each_text(spark):
+    import corpus_pipeline
+
+    texts = [prose(60, k) for k in range(4)]
+    rows = [(7, texts[0]), (7, texts[0]), (3, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (9, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.keep_one_copy, corpus_pipeline.keep_one_near_copy):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+            [(7, texts[0]), (3, texts[1]), (None, texts[2]), (9, texts[3])], key=str)
+
+
 def test_pipeline_keeps_one_clean_document_of_each_group(spark, data_dir):
     import corpus_pipeline
 

@@ -66,8 +66,11 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
 
 def is_prose(n_words: Column, word_chars: Column, text: Column) -> Column:
-    """Whether a text reads like running prose: at least 50 words, nine in ten characters lower-case letters."""
-    letters = F.regexp_count(text, F.lit(r"\p{Ll}"))
+    """Whether a text reads like running prose: at least 50 words, nine in ten characters letters but capitals.
+
+    Letters of scripts without case count, and so do the marks that belong to them.
+    """
+    letters = F.regexp_count(text, F.lit(r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"))
     return F.coalesce((n_words >= 50) & (letters >= 0.9 * word_chars), F.lit(False))
 
 

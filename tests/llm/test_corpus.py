@@ -246,6 +246,14 @@ def test_symbol_noise_is_rejected_and_prose_is_kept(spark):
     assert kept == set(range(300))
 
 
+def test_prose_in_scripts_without_case_is_kept(spark):
+    draw = random.Random(4)
+    scripts = ["ابتدرسمن", "कानीमेरु", "가나다라마바사"]  # made-up words of Arabic, Hindi, Korean letters
+    words = [["".join(draw.choices(s, k=4)) for _ in range(60)] for s in scripts]
+    texts = [prose(120, k) for k in range(100)] + [" ".join(draw.choices(w, k=120)) for w in words for _ in range(20)]
+    assert judge_quality(table(spark, texts)).where("kept").count() == len(texts)
+
+
 # ---------------------------------------------------------------- pages, urls, licenses
 
 

@@ -91,7 +91,7 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the group of near copies it belongs to."""
-    return find_near_copies(table(spark, folder, "documents").select("doc_id", "text"))
+    return find_near_copies(table(spark, folder, "documents").select("doc_id", "text"), percent=85)
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

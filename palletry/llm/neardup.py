@@ -235,7 +235,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, p
     return full.where(alike(F.col("ta"), F.col("tb"), words, percent)).select("a", "b").checkpoint()
 
 
-def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 85) -> DataFrame:
+def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Texts are linked when their sets of ``words``-word shingles have a Jaccard similarity of at least ``percent``

@@ -158,7 +158,7 @@ def test_near_copies_match_all_pairs(spark):
     texts += [f"{passage} {prose(40, 100 + k)}" for k in range(45)]  # a passage that many share
     texts += [edited(prose(9, 60), k % 2) for k in range(6)]
     draw.shuffle(texts)
-    assert {tuple(r) for r in find_near_copies(table(spark, texts)).collect()} == near_copy_groups(texts)
+    assert {tuple(r) for r in find_near_copies(table(spark, texts), percent=85).collect()} == near_copy_groups(texts)
     assert find_near_copies(table(spark, texts).limit(0)).count() == 0
 
 
@@ -362,6 +362,15 @@ def test_copy_stages_keep_one_row_of_each_text(spark):
             [(7, texts[0]), (3, texts[1]), (None, texts[2]), (9, texts[3])], key=str)
 
 
+def test_near_copy_stage_joins_texts_from_four_fifths_on(spark):
+    import corpus_pipeline
+
+    words = prose(104, 5).split()
+    texts = [" ".join(words), " ".join([*words[:94], *prose(10, 6).split()])]  # 90 of 110 shingles in common
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()] == [0]
+
+
 def test_pipeline_keeps_one_clean_document_of_each_group(spark, data_dir):
     import corpus_pipeline
 

@@ -40,8 +40,14 @@ def first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter or without a main language."""
-    judged = identify_languages(docs.withColumn("_row", F.struct("*")), learn_languages(docs.select("text", "lang")))
+    """Drop documents without a letter or without a main language.
+
+    Languages are learned from the documents that name theirs.  If none does, only texts without a letter are dropped.
+    """
+    model = learn_languages(docs.select("text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(docs.withColumn("_row", F.struct("*")), model)
     clear = (F.col("lang_pred") != NONE) & (F.col("score") >= LEAST_LANGUAGE_SHARE)
     return judged.where(clear).select("_row.*")
 

@@ -371,6 +371,14 @@ def test_near_copy_stage_joins_texts_from_four_fifths_on(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()] == [0]
 
 
+def test_language_stage_keeps_texts_when_no_language_is_named(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(0, prose(60, 1), None), (1, "12 ?!", None), (2, None, None), (3, "中文", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 3}
+
+
 def test_pipeline_keeps_one_clean_document_of_each_group(spark, data_dir):
     import corpus_pipeline
 

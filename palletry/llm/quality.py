@@ -1,24 +1,27 @@
-"""Keep-or-drop rules for documents: base text statistics and a hashed n-gram log-likelihood ratio.
+"""Keep-or-drop rules for documents: base text statistics and an n-gram log-likelihood ratio.
 
-Two multinomials over hashed words and word pairs are counted over the whole corpus: one of trusted
-documents (running prose by strict text rules) and one of all documents.  A document's score is the mean
-log ratio of the two over its n-grams; a fixed threshold decides, so equal texts always get equal verdicts.
+Words and word pairs are counted over the whole corpus, in trusted documents (running prose by strict text rules)
+and in all.  A document's score is the mean log ratio of the two over its n-grams; a fixed threshold decides, so
+equal texts always get equal verdicts.
 
-Everything is built-in column expressions.  The corpus is reduced to one count per hash bucket, the bucket
-weights (``buckets`` numbers, whatever the corpus size) travel inside the expression as one literal, and each
-document is scored in its own row: no text is shuffled.
+Everything is built-in column expressions.  The counts are a distributed table with a row for every n-gram that
+occurs more than once, so it grows with the corpus.  The commonest n-grams, which would crowd single tasks, are
+weighed where the text lies, and the others by a join; texts themselves are not moved for it.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palletry.llm.common import SPACES, let, words_of
+from palletry.llm.common import let, words_of
+from palletry.session import checkpoint_dir
 
 SYMBOLS = r"[#*$%&|<>]"
 
+#: Weights of the commonest n-grams that are sent to every executor at most; the others are joined by a shuffle.
+MOST_COMMON = 1 << 16
+
 
 def repeated_words(hashes: Column) -> Column:
     """Number of words that lie in a three-word window found at least twice, from the words' hashes."""
@@ -74,46 +77,60 @@ def is_prose(n_words: Column, word_chars: Column, text: Column) -> Column:
     return F.coalesce((n_words >= 50) & (letters >= 0.9 * word_chars), F.lit(False))
 
 
-def bucket_weights(docs: DataFrame, buckets: int, smoothing: float = 1.0) -> np.ndarray:
-    """Log ratio of trusted to raw n-gram probability per hash bucket, counted over every row of ``docs``."""
-    words = words_of(F.col("text"))
-    hashed = docs.select(F.col("text"), words.alias("words")).select(
-        F.transform("words", lambda w: F.xxhash64(w)).alias("h"),
-        is_prose(F.size("words"), F.char_length(F.array_join("words", "")), F.col("text")).alias("trusted"))
-    grams = F.concat(
-        F.transform("h", lambda a: a.bitwiseAND(buckets - 1)),
-        F.transform("h", lambda a, i: F.xxhash64(a, F.get("h", i + 1)).bitwiseAND(buckets - 1)))
-    counts = (
-        hashed.select(F.explode(grams).alias("bucket"), F.col("trusted").cast("long").alias("trusted"))
-        .groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("target"))
-    )
-    raw, target = np.zeros(buckets), np.zeros(buckets)
-    for bucket, n, m in counts.collect():  # at most one row per bucket
-        raw[bucket], target[bucket] = n, m
-    room = smoothing * buckets
-    return np.log((target + smoothing) / (target.sum() + room)) - np.log((raw + smoothing) / (raw.sum() + room))
-
-
-def judge_quality(docs: DataFrame, buckets: int = 1 << 14, threshold: float = -0.05, min_words: int = 50,
+def grams(hashes: Column) -> Column:
+    """Hashes of the words and word pairs of a text, from its words' hashes."""
+    return F.concat(hashes, F.transform(F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0))),
+                                        lambda b, i: F.xxhash64(F.get(hashes, i), b)))
+
+
+def score_texts(docs: DataFrame, smoothing: float) -> DataFrame:
+    """``_text, score``: per distinct text (by hash) the mean log ratio of its n-grams, counted over all of ``docs``."""
+    checkpoint_dir(docs.sparkSession)
+    hashed = docs.select("text", words_of(F.col("text")).alias("words")).where(F.size("words") > 0).select(
+        F.xxhash64("text").alias("_text"), F.transform("words", lambda w: F.xxhash64(w)).alias("h"),
+        is_prose(F.size("words"), F.char_length(F.array_join("words", "")), F.col("text")).cast("long").alias("trusted"))
+    found = hashed.select("_text", "trusted", let(F.col("h"), grams).alias("grams"))
+
+    # The row without an n-gram holds the totals.  N-grams that occur once need no row: their text knows all of them.
+    counted = found.select("trusted", F.size("grams").alias("n"), F.explode(
+        F.concat("grams", F.array(F.lit(None).cast("bigint")))).alias("gram"))
+    times = F.when(F.col("gram").isNull(), F.col("n")).otherwise(1)
+    counts = counted.groupBy("gram").agg(F.sum(times).alias("raw"), F.sum(times * F.col("trusted")).alias("target"))
+    counts = counts.where("raw > 1").checkpoint()
+    total, trusted = counts.where("gram is null").select("raw", "target").first() or (1, 1)
+    share = (trusted + 1) / (total + 1)
+
+    def weight(raw: Column, target: Column) -> Column:
+        return F.log((target + smoothing * share) / (raw + smoothing) / share)
+
+    weights = counts.where("gram is not null").select("gram", "raw", weight(F.col("raw"), F.col("target")).alias("weight"))
+    common = F.col("raw") * MOST_COMMON >= total  # so there are MOST_COMMON such n-grams at most
+    each = found.select("_text", "trusted", F.explode("grams").alias("gram")).join(
+        F.broadcast(weights.where(common).select("gram", F.col("weight").alias("known"))), "gram", "left")
+    rare = each.where("known is null").join(weights.where(~common).select("gram", "weight"), "gram", "left").select(
+        "_text", F.coalesce("weight", weight(F.lit(1), F.col("trusted"))).alias("weight"))
+    parts = [part.groupBy("_text").agg(F.sum("weight").alias("sum"), F.count(F.lit(1)).alias("n")) for part in (
+        each.where("known is not null").select("_text", F.col("known").alias("weight")), rare)]
+    return parts[0].union(parts[1]).groupBy("_text").agg((F.sum("sum") / F.sum("n")).alias("score")).checkpoint()
+
+
+def judge_quality(docs: DataFrame, smoothing: float = 16.0, threshold: float = -0.05, min_words: int = 50,
                   max_repeat_percent: int = 50) -> DataFrame:
     """``docs`` with its base statistics, ``base_failed``, ``score`` and ``kept``.
 
     A document fails the base rules with fewer than ``min_words`` words or more than ``max_repeat_percent``
     percent of its words in repeated three-word windows.  Others are kept if the mean log ratio of their
-    n-grams is at least ``threshold``.  ``buckets`` must be a power of two.  Null and empty texts have no
-    words and fail; repeated rows are judged alike, one result per row; an empty table gives an empty result.
+    n-grams is at least ``threshold``.  ``smoothing`` is the number of occurrences, divided like the whole corpus,
+    that every n-gram has besides its own: rare ones say little.  Null and empty texts have no words, score 0 and
+    fail; repeated rows are judged alike, one result per row; an empty table gives an empty result.
     Columns of ``docs`` that carry a result's name are replaced.
     """
-    weights = F.lit(bucket_weights(docs, buckets))
-    ratios = F.transform("_hashes", lambda a, i: F.get(weights, a.bitwiseAND(buckets - 1)) + F.get(
-        weights, F.xxhash64(a, F.get("_hashes", i + 1)).bitwiseAND(buckets - 1)))
-    score = F.aggregate(ratios, F.lit(0.0), lambda total, x: total + x) / F.greatest(
-        2 * F.col("n_words"), F.lit(1))
+    scores = score_texts(docs.select("text"), smoothing)
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    judged = with_statistics(docs).withColumns({"base_failed": failed, "_text": F.xxhash64("text")}).drop("_hashes", "score")
     return (
-        with_statistics(docs)
-        .withColumns({"score": score, "base_failed": failed})
+        judged.join(scores, "_text", "left").drop("_text")
+        .withColumn("score", F.coalesce("score", F.lit(0.0)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
-        .drop("_hashes")
     )

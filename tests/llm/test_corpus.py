@@ -246,6 +246,17 @@ def test_symbol_noise_is_rejected_and_prose_is_kept(spark):
     assert kept == set(range(300))
 
 
+def test_rare_junk_is_rejected_in_a_large_vocabulary(spark):
+    def invented(k: int, words: int, end: str) -> str:
+        draw = random.Random(k)
+        return " ".join("".join(draw.choices("abcdefghij", k=6)) + end for _ in range(words))
+
+    good = [invented(k % 400, 400, "") for k in range(800)]
+    junk = [invented(1000 + k % 4, 100, "###") for k in range(8)]  # made up for the test
+    kept = {r.doc_id for r in judge_quality(table(spark, good + junk)).where("kept").collect()}
+    assert kept == set(range(800))
+
+
 def test_prose_in_scripts_without_case_is_kept(spark):
     draw = random.Random(4)
     scripts = ["ابتدرسمن", "कानीमेरु", "가나다라마바사"]  # made-up words of Arabic, Hindi, Korean letters

@@ -62,7 +62,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         })
         .withColumns({
             "n_words": F.size("_hashes").cast("long"),
-            "n_repeat_words": repeated_words(F.col("_hashes")).cast("long"),
+            "n_repeat_words": let(F.col("_hashes"), repeated_words).cast("long"),
         })
         .drop("_words")
     )

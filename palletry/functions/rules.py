@@ -41,6 +41,9 @@ RELEASED_WCS = ("A", "R", "M", "P", "S", "C")
 # Unusable stock locations for shortage checks: prefixes and substrings.
 UNUSABLE_PREFIXES = ("LOST", "OUT", "PACKRES", "RTV", "SEVDON", "SHIP", "PICK")
 UNUSABLE_PARTS = ("DAM", "PRS")
+# Locations whose selling stock cannot be promised to orders: prefixes and substrings.
+UNPROMISED_PREFIXES = ("LOST", "OUT", "PACKRES", "RTV", "SEVDON", "SHIP", "PICKCONVEYOR")
+UNPROMISED_PARTS = ("DAM", "PRS", "RMA", "PHOTOLAB", "RECSTAGE", "REC-HOLD", "PICKMODIC-STAGE")
 
 # Locations whose held cartons are never shown in the inventory lookups.
 BLOCKED_LOCATIONS = (

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palletry.plans import floor, inventory, learned, orders, picking, replenishment
+from palletry.plans import floor, forecasts, fulfilment, inventory, learned, orders, picking, replenishment, waves
+from palletry.session import job_folder
 from palletry.sources.tables import load_warehouse
 
 
@@ -29,18 +30,16 @@ class RunDefaults:
     order_date: dt.date = dt.date(2026, 11, 29)
     after_date: dt.date = dt.date(2026, 11, 15)
     date_range: tuple[dt.date, dt.date] = (dt.date(2026, 11, 28), dt.date(2026, 11, 30))
+    backtest_range: tuple[dt.date, dt.date] = (dt.date(2026, 10, 29), dt.date(2026, 11, 23))
 
 
 RUN = RunDefaults()
 
 
 def replen_by_order_date(spark: SparkSession, tables: str) -> DataFrame:
-    return replenishment.replen_by_order_date(load_warehouse(spark, tables), RUN.order_range, RUN.released_range)
-
-
-def write_replen_by_order_date(spark: SparkSession, tables: str, out: str) -> None:
-    """Write the daily pull list into the dated table at ``out``, as the partition of the run's day."""
-    replenishment.write_pull_list(replen_by_order_date(spark, tables), RUN.as_of.date(), out)
+    """Write the daily pull list into its dated table, as the partition of the run's day, and return that day."""
+    pulls = replenishment.replen_by_order_date(load_warehouse(spark, tables), RUN.order_range, RUN.released_range)
+    return replenishment.write_pull_list(pulls, RUN.as_of.date(), job_folder(spark, "pull_list", tables))
 
 
 def replen_by_sla(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,6 +54,26 @@ def replen_days_of_supply(spark: SparkSession, tables: str) -> DataFrame:
     return replenishment.replen_days_of_supply(load_warehouse(spark, tables), RUN.as_of)
 
 
+def replen_wave_release(spark: SparkSession, tables: str) -> DataFrame:
+    return waves.replen_wave_release(load_warehouse(spark, tables), RUN.as_of)
+
+
+def forecast_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    return forecasts.forecast_backtest(load_warehouse(spark, tables), *RUN.backtest_range)
+
+
+def order_fill_outlook(spark: SparkSession, tables: str) -> DataFrame:
+    return fulfilment.order_fill_outlook(load_warehouse(spark, tables))
+
+
+def unit_flow_audit(spark: SparkSession, tables: str) -> DataFrame:
+    return fulfilment.unit_flow_audit(load_warehouse(spark, tables))
+
+
+def on_time_shipping(spark: SparkSession, tables: str) -> DataFrame:
+    return fulfilment.on_time_shipping(load_warehouse(spark, tables), RUN.as_of)
+
+
 def empty_pick_face(spark: SparkSession, tables: str) -> DataFrame:
     return replenishment.empty_pick_face(load_warehouse(spark, tables))
 
@@ -68,12 +87,10 @@ def item_supply_forecast(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stock_position_snapshot(spark: SparkSession, tables: str) -> DataFrame:
-    return replenishment.stock_position_snapshot(load_warehouse(spark, tables), RUN.as_of.date())
-
-
-def write_stock_position_snapshot(spark: SparkSession, tables: str, out: str) -> None:
-    """Write the run day's stock position into the snapshot table at ``out`` (that day's partition only)."""
-    replenishment.write_stock_position_snapshot(load_warehouse(spark, tables), RUN.as_of.date(), out)
+    """Write the run day's stock position into the snapshot table (that day's partition only) and return it."""
+    return replenishment.write_stock_position_snapshot(
+        load_warehouse(spark, tables), RUN.as_of.date(), job_folder(spark, "stock_position", tables)
+    )
 
 
 def pick_face_allocation(spark: SparkSession, tables: str) -> DataFrame:
@@ -181,12 +198,10 @@ def imports_by_hour(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def import_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    return orders.import_reconciliation(load_warehouse(spark, tables))
-
-
-def write_import_reconciliation(spark: SparkSession, tables: str, out: str) -> None:
-    """Write the daily import reconciliation and the quarantined import rows under ``out``."""
-    orders.write_import_reconciliation(load_warehouse(spark, tables), out)
+    """Write the daily import reconciliation and the quarantined import rows; returns the reconciliation."""
+    return orders.write_import_reconciliation(
+        load_warehouse(spark, tables), job_folder(spark, "import_reconciliation", tables)
+    )
 
 
 def manual_pick_by_date(spark: SparkSession, tables: str) -> DataFrame:

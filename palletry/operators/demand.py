@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palletry.functions import rules
@@ -136,3 +136,40 @@ def live_order_lines(
     live = lines.filter(rules.is_live_line())
     return open_orders.join(live.drop(*[c for c in live.columns if c in open_orders.columns and c not in keys]),
                             list(keys), "inner")
+
+
+def units_by_line(orders: DataFrame, lines: DataFrame, picks: DataFrame) -> DataFrame:
+    """Per order line of ``orders``: its quantities beside those of its picks (same order, line and item).
+
+    Lines and picks are stacked and meet in one grouped aggregate on the order's own shuffle, instead of
+    an outer join after an aggregate of the picks.  Keeps the columns of ``orders``; adds ``line_number``,
+    ``item_number``, ``qty``, ``due_qty`` (less cancelled and back-ordered units), ``pick_rows``,
+    ``picked_qty`` and ``live_picked_qty`` (of picks that are not cancelled).  Missing values count as 0;
+    picks without a line give no row.
+    """
+    zero = F.lit(0.0)
+
+    def part(df: DataFrame, **values) -> DataFrame:
+        columns = {"_line": F.lit(0), "qty": zero, "due_qty": zero, "pick_rows": F.lit(0), "picked_qty": zero,
+                   "live_picked_qty": zero, **values}
+        return df.select("order_number", "line_number", "item_number", *[c.alias(n) for n, c in columns.items()])
+
+    picked = F.coalesce("picked_quantity", zero)
+    ordered = part(lines, _line=F.lit(1), qty=F.coalesce("qty", zero), due_qty=due_units())
+    taken = part(picks, pick_rows=F.lit(1), picked_qty=picked,
+                 live_picked_qty=F.when(F.col("status") == "CANCELLED", 0.0).otherwise(picked))
+    sums = ("qty", "due_qty", "pick_rows", "picked_qty", "live_picked_qty")
+    return (
+        ordered.unionByName(taken)
+        .join(orders, "order_number")
+        .groupBy(*orders.columns, "line_number", "item_number")
+        .agg(F.sum("_line").alias("_line"), *[F.sum(c).alias(c) for c in sums])
+        .filter("_line > 0")
+        .drop("_line")
+    )
+
+
+def due_units() -> Column:
+    """A line's units still to deliver when nothing has been picked: ordered less cancelled and back-ordered."""
+    zero = F.lit(0.0)
+    return F.coalesce("qty", zero) - F.coalesce("cancel_qty", zero) - F.coalesce("bo_qty", zero)

@@ -1,24 +1,4 @@
-WITH
-o AS (SELECT upper(rtrim(order_number)) order_number, upper(trim(wh_id)) wh_id, order_date, latest_ship_date, priority,
-        upper(trim(status)) status, upper(trim(order_type)) order_type, upper(trim(wcs_status)) wcs_status,
-        upper(trim(carrier_code)) carrier_code, carrier, ship_to_name FROM wh_order),
-l AS (SELECT upper(rtrim(order_number)) order_number, upper(trim(wh_id)) wh_id, line_number,
-        upper(rtrim(item_number)) item_number, qty, cancel_qty, bo_qty FROM wh_order_line),
-p AS (SELECT pick_id, upper(rtrim(order_number)) order_number, line_number, upper(rtrim(item_number)) item_number,
-        upper(trim(status)) status, planned_quantity, picked_quantity, packed_quantity, upper(rtrim(ilpn)) ilpn,
-        upper(rtrim(container_id)) container_id FROM wh_pick),
-s AS (SELECT DISTINCT upper(rtrim(item_number)) item_number, upper(rtrim(location_id)) location_id,
-        upper(rtrim(hu_id)) hu_id, actual_qty, upper(trim(status)) status, type FROM wh_stock),
-i AS (SELECT item_master_id, upper(rtrim(item_number)) item_number, description, style, color, size, variant_id FROM wh_item),
-im AS (SELECT upper(rtrim(order_number)) order_number, order_date, upper(trim(order_type)) order_type,
-        upper(trim(carrier_code)) carrier_code, upper(trim(import_status)) import_status, inserted_at FROM wh_import),
-e AS (SELECT upper(rtrim(id)) id, name FROM wh_employee),
-t AS (SELECT tran_log_id, trim(tran_type) tran_type, end_tran_date, end_tran_time,
-        CAST(end_tran_date AS DATE) + (end_tran_time - CAST(CAST(end_tran_time AS DATE) AS TIMESTAMP)) scan_ts,
-        upper(rtrim(employee_id)) employee_id, upper(rtrim(employee_id_2)) employee_id_2, rtrim(location_id) location_id,
-        rtrim(location_id_2) location_id_2, upper(rtrim(hu_id)) hu_id, upper(rtrim(order_number)) order_number,
-        line_number, tran_qty FROM wh_tran)
-, ord AS (SELECT * FROM o WHERE
+ord AS (SELECT * FROM o WHERE
    (CAST(order_date AS DATE) BETWEEN DATE '2026-11-28' AND DATE '2026-11-30'
     OR (CAST(order_date AS DATE) BETWEEN DATE '2026-11-20' AND DATE '2026-11-27' AND wcs_status IN ('A','R','M','P','S','C')))
    AND status NOT IN ('SHIPPED','CANCELLED','PACKED','LOADED','S','PROCESSING','SHIPPING') AND order_type IN ('ECOM','SM','EO','RT','SALES ORDER','TRANSFER ORDER')),
@@ -42,7 +22,7 @@ k AS (SELECT sh.*, pm_qty + bs_qty + scrb_qty + stg_qty total_qty, s.location_id
   sum(s.actual_qty) OVER (PARTITION BY sh.item_number ORDER BY s.location_id, s.hu_id NULLS FIRST, s.actual_qty
      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) running
   FROM sh JOIN s ON s.item_number = sh.item_number AND s.type = 0 AND (s.location_id LIKE 'BS-%' OR s.location_id LIKE 'RB-%')
-  WHERE qty_needed > 0 AND bs_qty + scrb_qty > 0 AND pm_qty - 0 < qty_needed)
+  WHERE qty_needed > 0 AND (bs_qty > 0 OR scrb_qty > 0) AND pm_qty - 0 < qty_needed)
 SELECT k.item_number, order_qty, picked_qty, qty_needed, pm_qty, bs_qty, scrb_qty, stg_qty, total_qty, location_id, hu_id,
   actual_qty, CASE WHEN upper(trim(i.size)) = 'OS' THEN 'OS' ELSE 'NOT OS' END size_class,
   CASE WHEN pm_qty < qty_needed AND exped > 0 THEN 'Critical' WHEN pm_qty < qty_needed THEN 'Urgent'

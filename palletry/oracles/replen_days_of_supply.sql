@@ -1,24 +1,4 @@
-WITH
-o AS (SELECT upper(rtrim(order_number)) order_number, upper(trim(wh_id)) wh_id, order_date, latest_ship_date, priority,
-        upper(trim(status)) status, upper(trim(order_type)) order_type, upper(trim(wcs_status)) wcs_status,
-        upper(trim(carrier_code)) carrier_code, carrier, ship_to_name FROM wh_order),
-l AS (SELECT upper(rtrim(order_number)) order_number, upper(trim(wh_id)) wh_id, line_number,
-        upper(rtrim(item_number)) item_number, qty, cancel_qty, bo_qty FROM wh_order_line),
-p AS (SELECT pick_id, upper(rtrim(order_number)) order_number, line_number, upper(rtrim(item_number)) item_number,
-        upper(trim(status)) status, planned_quantity, picked_quantity, packed_quantity, upper(rtrim(ilpn)) ilpn,
-        upper(rtrim(container_id)) container_id FROM wh_pick),
-s AS (SELECT DISTINCT upper(rtrim(item_number)) item_number, upper(rtrim(location_id)) location_id,
-        upper(rtrim(hu_id)) hu_id, actual_qty, upper(trim(status)) status, type FROM wh_stock),
-i AS (SELECT item_master_id, upper(rtrim(item_number)) item_number, description, style, color, size, variant_id FROM wh_item),
-im AS (SELECT upper(rtrim(order_number)) order_number, order_date, upper(trim(order_type)) order_type,
-        upper(trim(carrier_code)) carrier_code, upper(trim(import_status)) import_status, inserted_at FROM wh_import),
-e AS (SELECT upper(rtrim(id)) id, name FROM wh_employee),
-t AS (SELECT tran_log_id, trim(tran_type) tran_type, end_tran_date, end_tran_time,
-        CAST(end_tran_date AS DATE) + (end_tran_time - CAST(CAST(end_tran_time AS DATE) AS TIMESTAMP)) scan_ts,
-        upper(rtrim(employee_id)) employee_id, upper(rtrim(employee_id_2)) employee_id_2, rtrim(location_id) location_id,
-        rtrim(location_id_2) location_id_2, upper(rtrim(hu_id)) hu_id, upper(rtrim(order_number)) order_number,
-        line_number, tran_qty FROM wh_tran)
-, ord AS (SELECT order_number FROM o WHERE order_type = 'ECOM' AND order_date >= TIMESTAMP '2026-11-02 00:00:00'),
+ord AS (SELECT order_number FROM o WHERE order_type = 'ECOM' AND order_date >= TIMESTAMP '2026-11-02 00:00:00'),
 rows_ AS (SELECT l.item_number, l.qty, p.pick_id, p.picked_quantity FROM l JOIN ord USING (order_number)
   LEFT JOIN p ON p.order_number = l.order_number AND p.line_number = l.line_number AND p.item_number = l.item_number
   LEFT JOIN im ON im.order_number = l.order_number AND im.carrier_code = 'FDE1'),
@@ -34,11 +14,11 @@ sh AS (SELECT f.item_number, qty_needed, coalesce(pm_qty, 0.0) pm_qty, coalesce(
   coalesce(scrb_qty, 0.0) scrb_qty, coalesce(stg_qty, 0.0) stg_qty FROM f LEFT JOIN pos USING (item_number)),
 stg AS (SELECT item_number, hu_id, sum(actual_qty) stg_qty_check FROM s WHERE type = 0
   AND location_id SIMILAR TO '(CP|OS|RCV|RESTOCKER|CART|SFS|REC|TRANS|INV|RIM).*' GROUP BY 1, 2),
-k AS (SELECT sh.*, pm_qty + bs_qty + scrb_qty total_qty, s.location_id, s.hu_id, s.actual_qty,
+k AS (SELECT sh.*, pm_qty + bs_qty + scrb_qty + stg_qty total_qty, s.location_id, s.hu_id, s.actual_qty,
   CAST(row_number() OVER w AS INTEGER) pull_rank,
   sum(s.actual_qty) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) running_total
   FROM sh JOIN s ON s.item_number = sh.item_number AND s.type = 0 AND s.location_id SIMILAR TO '(BS-|SC-|SV-|RB-).*'
-  WHERE qty_needed > pm_qty AND bs_qty + scrb_qty > 0
+  WHERE qty_needed > pm_qty AND (bs_qty > 0 OR scrb_qty > 0)
   WINDOW w AS (PARTITION BY sh.item_number ORDER BY s.location_id, s.hu_id NULLS FIRST, s.actual_qty))
 SELECT k.item_number, qty_needed, pm_qty, bs_qty, scrb_qty, stg_qty, total_qty, location_id, k.hu_id, actual_qty,
   pull_rank, running_total, 'PULL' replen, coalesce(stg.stg_qty_check, 0.0) stg_qty_check,

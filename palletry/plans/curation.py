@@ -8,34 +8,36 @@
   flags unknown items and locations and publishes the current-stock table as a
   new committed version.
 * ``curate_scan_log`` loads the scan log incrementally as a stream, drops exact
-  repeats, builds one scan timestamp, flags late uploads and appends to a table
-  partitioned by scan date.
+  repeats, builds one scan timestamp and appends to a table partitioned by scan
+  date.  Late uploads are flagged when the table is read, so the flag does not
+  depend on the order in which files arrived.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from palletry.functions.codes import code
 from palletry.functions.time import scan_time
+from palletry.session import job_folder
 from palletry.sinks.tables import (
     _fs,
-    _mark_committed,
     committed_versions,
     publish,
     read_published,
+    read_written,
     version_name,
     write_dated,
 )
 from palletry.sources.schema import schema_of
-from palletry.sources.tables import read_raw
+from palletry.sources.tables import CODE_COLUMNS, read_raw, tables_glob
 
-ORDER_CODES = ("status", "order_type", "wcs_status", "carrier_code", "wh_id")
-ORDER_TEXT = ("order_number", "carrier", "customer_name", "ship_to_name", "ship_to_city", "ship_to_country_code")
+ORDER_CODES = CODE_COLUMNS["wh_order"]
+# The columns of the curated order table that its readers select; the table holds every other raw column too.
 CURATED_ORDER_COLUMNS = (
     "order_number", "wh_id", "order_date", "order_day", "latest_ship_date", "priority", "status", "order_type",
     "wcs_status", "carrier_code", "carrier", "customer_name", "ship_to_name", "ship_to_city", "ship_to_country_code",
@@ -43,13 +45,14 @@ CURATED_ORDER_COLUMNS = (
 
 
 def curate_orders(raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(curated, quarantine)`` from raw order headers; quarantine rows carry a ``reason``."""
-    folded = raw_orders.withColumns({c: code(c) for c in ORDER_CODES}).withColumns(
-        {c: F.rtrim(F.col(c)) for c in ORDER_TEXT}
-    )
-    curated = folded.filter(F.col("order_date").isNotNull()).withColumn(
-        "order_day", F.col("order_date").cast("date")
-    ).select(*CURATED_ORDER_COLUMNS)
+    """``(curated, quarantine)`` from raw order headers, with all their columns.
+
+    Codes are folded, other text loses its trailing spaces only.  Curated rows gain ``order_day``; rows without
+    an order date go to quarantine as they are, with a ``reason``.
+    """
+    text = [f.name for f in raw_orders.schema.fields if f.dataType == StringType() and f.name not in ORDER_CODES]
+    folded = raw_orders.withColumns({c: code(c) for c in ORDER_CODES}).withColumns({c: F.rtrim(F.col(c)) for c in text})
+    curated = folded.filter(F.col("order_date").isNotNull()).withColumn("order_day", F.col("order_date").cast("date"))
     quarantine = raw_orders.filter(F.col("order_date").isNull()).withColumn(
         "reason", F.lit("missing order_date")
     )
@@ -106,6 +109,7 @@ SCAN_LOG_COLUMNS = (
     "tran_log_id", "tran_type", "scan_ts", "scan_date", "employee_id", "location_id", "location_id_2", "hu_id",
     "item_number", "order_number", "line_number", "tran_qty", "late",
 )
+STORED_SCAN_COLUMNS = SCAN_LOG_COLUMNS[:-1]
 LATE_AFTER_MICROS = 60 * 60 * 1_000_000
 
 
@@ -113,7 +117,7 @@ def _micros(c) -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
 
 
-def flag_late(log: DataFrame, prior_max_micros: int | None = None, ids_per_bucket: int = 1 << 20) -> DataFrame:
+def flag_late(log: DataFrame, ids_per_bucket: int = 1 << 20) -> DataFrame:
     """Adds ``late``: some row with a smaller ``tran_log_id`` was scanned more than 60 minutes later.
 
     The running maximum over the whole log is computed without a global window:
@@ -122,7 +126,6 @@ def flag_late(log: DataFrame, prior_max_micros: int | None = None, ids_per_bucke
     window partitioned by bucket finishes the job inside each bucket.  The
     bucket table has one row per million ids; adaptive execution broadcasts it
     when its measured size is small and shuffles it otherwise.
-    ``prior_max_micros`` is the maximum scan time of rows committed earlier.
     """
     rows = log.withColumns({"_bucket": F.floor(F.col("tran_log_id") / F.lit(ids_per_bucket)),
                             "_ts": _micros(F.col("scan_ts"))})
@@ -130,10 +133,7 @@ def flag_late(log: DataFrame, prior_max_micros: int | None = None, ids_per_bucke
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucket_max.select("_bucket", F.max("_bucket_max").over(earlier).alias("_before_bucket"))
     within = Window.partitionBy("_bucket").orderBy("tran_log_id").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.greatest(
-        F.col("_before_bucket"), F.max("_ts").over(within),
-        F.lit(prior_max_micros).cast("bigint") if prior_max_micros is not None else F.lit(None).cast("bigint"),
-    )
+    before = F.greatest(F.col("_before_bucket"), F.max("_ts").over(within))
     return (
         rows.join(offsets, "_bucket", "left")
         .withColumn("late", F.coalesce(before > F.col("_ts") + F.lit(LATE_AFTER_MICROS), F.lit(False)))
@@ -155,37 +155,17 @@ def curate_scan_log_batch(raw_log: DataFrame) -> DataFrame:
     return flag_late(curated_scan_rows(raw_log)).select(*SCAN_LOG_COLUMNS)
 
 
-def _write_state(spark: SparkSession, path: str, payload: dict) -> None:
-    fs, target = _fs(spark, path)
-    out = fs.create(target, True)
-    out.write(bytearray(json.dumps(payload).encode("utf-8")))
-    out.close()
-
-
-def _read_state(spark: SparkSession, path: str) -> dict | None:
-    fs, target = _fs(spark, path)
-    if not fs.exists(target):
-        return None
-    stream = fs.open(target)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-    text = reader.readLine()
-    reader.close()
-    return json.loads(text)
-
-
 def curate_scan_log(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Incrementally load the scan log from ``source`` into ``<folder>/table``, partitioned by scan date.
+    """Incrementally load the scan log from ``source`` into ``<folder>/table`` and return all of it, late scans flagged.
 
     Exact repeats are dropped by streaming de-duplication on ``tran_log_id``
     (its state lives in the stream checkpoint).  Each micro-batch is written to
     its own ``batch=<id>`` partition under each scan date with dynamic partition
     overwrite, so a replayed batch replaces its own files and never doubles
-    rows.  The late flag of a batch also looks at the maximum scan time of all
-    earlier batches, kept in a small state file per batch; the log's ids grow in
-    insertion order, so earlier batches hold the smaller ids.
+    rows.  Whether a scan is late depends on rows of any other batch, so the
+    table holds the rows alone and ``read_scan_log`` adds the flag.
     """
     table = os.path.join(folder, "table")
-    state = os.path.join(folder, "state")
     stream = (
         spark.readStream.schema(schema_of("wh_tran"))
         .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
@@ -194,23 +174,8 @@ def curate_scan_log(spark: SparkSession, source: str, folder: str, files_per_bat
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        done = committed_versions(spark, state)
-        prior = None
-        for name in done:
-            if name < version_name(batch_id):
-                payload = _read_state(spark, os.path.join(state, "batches", name))
-                if payload and payload.get("max_micros") is not None:
-                    prior = payload["max_micros"] if prior is None else max(prior, payload["max_micros"])
-        rows = flag_late(curated_scan_rows(batch), prior).select(*SCAN_LOG_COLUMNS).withColumn(
-            "batch", F.lit(batch_id).cast("bigint")
-        )
-        rows = rows.persist()
-        write_dated(rows, table, ["scan_date", "batch"])
-        stats = rows.agg(F.max(_micros(F.col("scan_ts"))).alias("m")).first()
-        _write_state(spark, os.path.join(state, "batches", version_name(batch_id)),
-                     {"max_micros": stats["m"] if stats else None})
-        _mark_committed(spark, state, version_name(batch_id))
-        rows.unpersist()
+        rows = curated_scan_rows(batch).select(*STORED_SCAN_COLUMNS)
+        write_dated(rows.withColumn("batch", F.lit(batch_id).cast("bigint")), table, ["scan_date", "batch"])
 
     query = (
         stream.writeStream.option("checkpointLocation", os.path.join(folder, "checkpoint"))
@@ -219,39 +184,39 @@ def curate_scan_log(spark: SparkSession, source: str, folder: str, files_per_bat
         .start()
     )
     query.awaitTermination()
-    fs, path = _fs(spark, table)
-    if not fs.exists(path):
-        return curate_scan_log_batch(read_empty(spark))
-    return spark.read.parquet(table).select(*SCAN_LOG_COLUMNS)
+    return read_scan_log(spark, table)
 
 
-def read_empty(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], schema_of("wh_tran"))
+def read_scan_log(spark: SparkSession, table: str) -> DataFrame:
+    """The curated scan log at ``table`` with its late flag; empty before the first load."""
+    fs, path = _fs(spark, table)
+    if not fs.exists(path):
+        return curate_scan_log_batch(spark.createDataFrame([], schema_of("wh_tran")))
+    return flag_late(spark.read.parquet(table).select(*STORED_SCAN_COLUMNS)).select(*SCAN_LOG_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs over a folder of tables
 
 
 def curate_orders_job(spark: SparkSession, tables: str) -> DataFrame:
-    curated, _ = curate_orders(read_raw(spark, tables, "wh_order"))
-    return curated
+    """Write the curated order table and its quarantine, and return the table's reading columns."""
+    curated, quarantine = curate_orders(read_raw(spark, tables, "wh_order"))
+    folder = job_folder(spark, "curate_orders", tables)
+    write_curated_orders(curated, quarantine, folder)
+    return read_written(curated, os.path.join(folder, "orders")).select(*CURATED_ORDER_COLUMNS)
 
 
 def curate_stock_snapshot_job(spark: SparkSession, tables: str) -> DataFrame:
-    current, _ = curate_stock_snapshot(
+    """Publish a new version of the current-stock table and return it."""
+    current, quarantine = curate_stock_snapshot(
         read_raw(spark, tables, "wh_stock"), read_raw(spark, tables, "wh_item"), read_raw(spark, tables, "wh_location")
     )
-    return current
+    folder = job_folder(spark, "curate_stock_snapshot", tables)
+    stock = os.path.join(folder, "current_stock")
+    publish_stock_snapshot(current, quarantine, folder, version_name(len(committed_versions(spark, stock))))
+    return read_published(spark, stock, current.schema)
 
 
 def curate_scan_log_job(spark: SparkSession, tables: str) -> DataFrame:
-    from palletry.streaming.live import job_folder, tables_glob
-
     source = tables_glob(tables, "wh_tran")
     return curate_scan_log(spark, source, job_folder(spark, "curate_scan_log", source))
-
-
-__all__ = [
-    "curate_orders", "write_curated_orders", "curate_stock_snapshot", "publish_stock_snapshot", "flag_late",
-    "curate_scan_log", "curate_scan_log_batch", "read_published",
-]

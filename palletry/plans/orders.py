@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from palletry.functions import rules
 from palletry.functions.codes import quoted_key
 from palletry.functions.time import (
-    cutoff_window, date_lit, hours_between, in_window, on_days, scan_time, ts_lit,
+    cutoff_window, date_lit, hours_between, in_window, on_days, ts_lit,
 )
 from palletry.operators.demand import live_order_lines, order_units
-from palletry.sinks.tables import write_dated
+from palletry.sinks.tables import read_written, write_dated
 from palletry.sources.tables import Warehouse
 
 NOT_RT_RTV_SM = ("RT", "RTV", "SM")
@@ -139,7 +139,9 @@ def expedited_ship_validation(wh: Warehouse, as_of: dt.datetime) -> DataFrame:
         .select(
             "order_number", "import_cc", "order_date", "order_type", F.col("status").alias("order_status"),
             "carrier_code", "tracking_number", "ordered_qty", "hum_current_location", "last_pack_location",
-            "packed_on", "ship_lane_tracking", "ship_lane_loc", "load_number",
+            "packed_on",
+            F.coalesce(F.col("ship_lane_tracking"), F.lit(0)).cast("bigint").alias("ship_lane_tracking"),
+            "ship_lane_loc", "load_number",
             F.lit(None).cast("bigint").alias("error_count"),
             F.coalesce(F.col("shipping_jackpots"), F.lit(0)).cast("bigint").alias("shipping_jackpots"),
         )
@@ -333,44 +335,54 @@ def day_status_summary(wh: Warehouse, order_date: dt.date | str) -> DataFrame:
     ).select(day.alias("order_date"), "order_count", "pick_qty", "status")
 
 
+def _counted(rows: DataFrame, *columns: str) -> DataFrame:
+    """Per order and value of ``columns``, how many rows hold it (``times``)."""
+    return rows.groupBy("order_number", *columns).agg(F.count(F.lit(1)).alias("times"))
+
+
 def day_order_detail(wh: Warehouse, order_date: dt.date | str) -> DataFrame:
     """Each open imported consumer order of one day: units, carriers, latest conveyor match and control status.
 
-    The latest match is the order's latest match scan (type 610) in the scan log.
-    Of several good imports, the one with the smallest carrier and type is shown.
+    The floor's sheet joins an order's lines to its good imports and its conveyor matches, and shows the rows
+    of the latest match; of different imports, that with the first carrier and type.  A repeated import or
+    match repeats the units, so ``pick_qty`` is the order's units times the number of such imports and
+    matches, which are counted rather than joined.
     """
     orders = wh.order.filter(
         on_days("order_date", order_date) & ~F.col("order_number").startswith("SO") & ~F.col("order_type").isin(*NOT_RT_RTV_SM_TO)
         & ~F.col("status").isin(*rules.CLOSED)
     )
+    numbers = orders.select("order_number")
     imports = (
-        _good_imports(wh)
+        _counted(_good_imports(wh).join(numbers, "order_number", "left_semi"), "carrier_code", "order_type")
         .groupBy("order_number")
-        .agg(F.min(F.struct("carrier_code", "order_type")).alias("imp"))
-        .select("order_number", F.col("imp.carrier_code").alias("import_carrier_code"),
-                F.col("imp.order_type").alias("import_order_type"))
+        .agg(F.min(F.struct("carrier_code", "order_type", "times")).alias("shown"))
+        .select("order_number", F.col("shown.carrier_code").alias("import_carrier_code"),
+                F.col("shown.order_type").alias("import_order_type"), F.col("shown.times").alias("imported"))
     )
     matches = (
-        wh.tran.filter(F.col("tran_type") == "610")
-        .join(orders.select("order_number"), "order_number", "left_semi")
+        _counted(wh.match.join(numbers, "order_number", "left_semi"), "matched_date")
         .groupBy("order_number")
-        .agg(F.max(scan_time()).alias("matched_date"))
+        .agg(F.max(F.struct("matched_date", "times")).alias("latest"))
+        .select("order_number", "latest.matched_date", F.col("latest.times").alias("matched"))
     )
+    units = order_units(wh.order_line.join(numbers, "order_number", "left_semi"))
     qty = F.col("pick_qty")
     wcs = F.col("wcs_status")
     control = (
         F.when(wcs == "A", "Prioritized")
         .when(wcs == "R", "Released")
         .when(wcs == "S", "Sorter Chute")
-        .when((wcs == "M") & (qty > 1), "Matching")
         .when(wcs == "P", "Problem Res")
-        .when(wcs.isin("C", "M") & (qty <= 1), "Complete")
         .when(wcs == "C", "Complete")
+        .when((wcs == "M") & (qty > 1), "Matching")
+        .when((wcs == "M") & (qty <= 1), "Complete")
     )
     return (
         orders.join(imports, "order_number", "inner")
-        .join(order_units(wh.order_line).withColumnRenamed("units", "pick_qty"), "order_number", "left")
+        .join(units, "order_number", "left")
         .join(matches, "order_number", "left")
+        .withColumn("pick_qty", F.col("units") * F.col("imported") * F.coalesce("matched", F.lit(1)))
         .withColumns(
             {
                 "quoted_key": quoted_key("order_number"),
@@ -480,18 +492,17 @@ def retail_summary(wh: Warehouse) -> DataFrame:
 
 
 def imports_by_hour(wh: Warehouse, as_of: dt.datetime) -> DataFrame:
-    """Orders and units imported today per hour of arrival, latest hour first.
+    """Orders and units imported today per hour of the day in which the lines arrived, latest hour first.
 
-    Processed imports (status P) inserted on ``as_of``'s date count once per
-    order and hour; units are the order's ordered units.
+    Takes the lines of orders with a processed import (status P) on ``as_of``'s date.  A header usually comes
+    minutes before its lines, so an order can count in two hours; repeated headers and exact copies of a line
+    add nothing.
     """
-    today = wh.imports.filter(
-        (F.col("import_status") == "P") & on_days("inserted_at", as_of)
-    ).select("order_number", F.hour("inserted_at").alias("hour"))
-    arrivals = today.distinct().join(order_units(wh.order_line), "order_number", "left")
+    today = wh.imports.filter((F.col("import_status") == "P") & on_days("inserted_at", as_of))
+    lines = wh.import_line.join(today.select("order_number"), "order_number", "left_semi").distinct()
     return (
-        arrivals.groupBy("hour")
-        .agg(F.count_distinct("order_number").alias("orders_imported"), F.sum("units").alias("units_imported"))
+        lines.groupBy(F.hour("inserted_at").alias("hour"))
+        .agg(F.count_distinct("order_number").alias("orders_imported"), F.sum("qty").alias("units_imported"))
         .orderBy(F.col("hour").desc())
     )
 
@@ -560,12 +571,14 @@ def import_quarantine(wh: Warehouse) -> DataFrame:
     )
 
 
-def write_import_reconciliation(wh: Warehouse, path: str) -> None:
-    """Write ``<path>/daily`` (the reconciliation per import date) and ``<path>/quarantine``.
+def write_import_reconciliation(wh: Warehouse, path: str) -> DataFrame:
+    """Write ``<path>/daily`` (the reconciliation per import date) and ``<path>/quarantine``; returns the daily table.
 
     Both are partitioned by import date and replace only the dates present in
     this run's imports and orders, so re-running a day or loading a late day
     leaves the other days untouched.
     """
-    write_dated(import_reconciliation(wh), os.path.join(path, "daily"), ["import_date"])
+    daily = import_reconciliation(wh)
+    write_dated(daily, os.path.join(path, "daily"), ["import_date"])
     write_dated(import_quarantine(wh), os.path.join(path, "quarantine"), ["import_date"])
+    return read_written(daily, os.path.join(path, "daily"))

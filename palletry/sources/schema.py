@@ -53,6 +53,10 @@ TABLE_DDL: dict[str, str] = {
     "wh_pick_event": (
         "order_number string, event_type string, item_number string, event_ts timestamp_ntz, label string"
     ),
+    "wh_import_line": "order_number string, item_number string, qty double, inserted_at timestamp_ntz",
+    "wh_match": "order_number string, matched_date timestamp_ntz, location_id string",
+    "wh_label_log": "order_number string, logged_at timestamp_ntz, error_text string",
+    "wh_wave_order": "order_number string, wave_id bigint, created_at timestamp_ntz, first_pick_at timestamp_ntz",
 }
 
 TABLES: tuple[str, ...] = tuple(TABLE_DDL)

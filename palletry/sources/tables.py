@@ -53,6 +53,10 @@ KEY_COLUMNS: dict[str, tuple[str, ...]] = {
     "wh_handling_unit": ("hu_id", "control_number", "location_id", "load_id"),
     "wh_shipment": ("order_number", "hu_id", "tracking_number", "suid", "puid"),
     "wh_pick_event": ("order_number", "item_number", "label"),
+    "wh_import_line": ("order_number", "item_number"),
+    "wh_match": ("order_number", "location_id"),
+    "wh_label_log": ("order_number",),
+    "wh_wave_order": ("order_number",),
 }
 
 # Scan-log locations keep their case (conveyor lanes are written "Ship Lane 3");
@@ -66,6 +70,11 @@ def table_path(path: str, table: str) -> str:
     return os.path.join(path, f"{table}.parquet")
 
 
+def tables_glob(path: str, table: str) -> str:
+    """A glob matching exactly ``<path>/<table>.parquet`` (file or folder), usable as a stream source."""
+    return os.path.join(path, f"{table}[.]parquet")
+
+
 def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
     """One table exactly as stored, with its declared schema."""
     return spark.read.schema(schema_of(table)).parquet(table_path(path, table))
@@ -95,6 +104,10 @@ class Warehouse:
     handling_unit: DataFrame
     shipment: DataFrame
     pick_event: DataFrame
+    import_line: DataFrame
+    match: DataFrame
+    label_log: DataFrame
+    wave_order: DataFrame
     raw_order: DataFrame | None = None
     path: str = ""
 
@@ -122,6 +135,10 @@ def load_warehouse(spark: SparkSession, path: str) -> Warehouse:
         handling_unit=load("wh_handling_unit"),
         shipment=load("wh_shipment"),
         pick_event=load("wh_pick_event"),
+        import_line=load("wh_import_line"),
+        match=load("wh_match"),
+        label_log=load("wh_label_log"),
+        wave_order=load("wh_wave_order"),
         raw_order=read_raw(spark, path, "wh_order"),
         path=path,
     )
@@ -155,5 +172,9 @@ def from_frames(frames: dict[str, DataFrame], normalise_codes: bool = True) -> W
         handling_unit=get("wh_handling_unit"),
         shipment=get("wh_shipment"),
         pick_event=get("wh_pick_event"),
+        import_line=get("wh_import_line"),
+        match=get("wh_match"),
+        label_log=get("wh_label_log"),
+        wave_order=get("wh_wave_order"),
         raw_order=typed("wh_order"),
     )

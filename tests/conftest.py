@@ -8,10 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "wh_order", "wh_order_line", "wh_pick", "wh_item", "wh_stock", "wh_location", "wh_employee", "wh_tran",
-    "wh_import", "wh_handling_unit", "wh_shipment", "wh_pick_event",
-)
+from palletry.sources.schema import TABLES
 
 
 @pytest.fixture(scope="session")

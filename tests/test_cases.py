@@ -294,3 +294,32 @@ def test_import_reconciliation_writes_daily_table_and_quarantine(spark):
     assert days == {day1.date(): 1, day2.date(): 1}
     quarantine = {r["order_number"] for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()}
     assert quarantine == {"B9", "Z0"}
+
+
+def test_bulk_stock_in_one_building_counts_though_another_is_negative(spark):
+    wh = warehouse(spark, order=[order("O1")], order_line=[line("O1", 1, "I1", 7.0)], item=[item("I1")],
+                   stock=three_bulk_cartons() + [stock("I1", "SC-1", "LPN8", -40.0)])
+    row = replenishment.replen_by_order_date(wh, RANGE, RELEASED).collect()[0]
+    assert (row["bs_qty"], row["scrb_qty"], row["hu_id"]) == (15.0, -40.0, "LPN1")
+
+
+def test_repeated_imports_and_matches_repeat_an_orders_units(spark):
+    def feed(number, carrier, **kw):
+        return {"order_number": number, "order_date": DAY, "order_type": "Ecommerce Order", "carrier_code": carrier,
+                "import_status": "P", "inserted_at": DAY, **kw}
+
+    early, late = DAY, DAY + dt.timedelta(hours=2)
+    wh = warehouse(
+        spark,
+        order=[order("O1", wcs_status="M"), order("O2", wcs_status="M"), order("O3"), order("O4")],
+        order_line=[line("O1", 1, "I1", 1.0), line("O2", 1, "I1", 1.0), line("O2", 2, "I2", 2.0)],
+        imports=[feed("O1", "STND"), feed("O2", "STND"), feed("O2", "STND"), feed("O2", "2DAY"), feed("O2", "2DAY"),
+                 feed("O2", "1DAY", import_status="E"), feed("O3", "STND")],
+        match=[{"order_number": n, "matched_date": at} for n, at in
+               [("O2", early), ("O2", late), ("O2", late), ("O2", late)]],
+    )
+    rows = {r["order_number"]: r for r in orders.day_order_detail(wh, DAY.date()).collect()}
+    shown = {n: (r["pick_qty"], r["import_carrier_code"], r["matched_date"], r["control_status"], r["single_multi"])
+             for n, r in rows.items()}
+    assert shown == {"O1": (1.0, "STND", None, "Complete", "Single"), "O2": (18.0, "2DAY", late, "Matching", "Multi"),
+                     "O3": (None, "STND", None, "Released", "Multi")}

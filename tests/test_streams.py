@@ -56,6 +56,16 @@ def test_scan_log_load_survives_restart(spark, data_dir, job_dir):
     assert rows_of(final.collect()) == rows_of(expected.collect())
 
 
+def test_scan_log_load_does_not_depend_on_the_order_of_files(spark, data_dir, job_dir):
+    source, parts = split_log(data_dir, "sf0.001", 3)
+    for part in reversed(parts):
+        move_in(part, source)
+        final = curation.curate_scan_log(spark, source, job_dir)
+    expected = curation.curate_scan_log_batch(read_raw(spark, os.path.join(data_dir, "sf0.001"), "wh_tran"))
+    assert rows_of(final.collect()) == rows_of(expected.collect())
+    assert expected.filter("late").count() > 0
+
+
 def test_late_flag_matches_brute_force(spark, data_dir):
     rows = curation.curate_scan_log_batch(read_raw(spark, os.path.join(data_dir, "sf0.001"), "wh_tran")).collect()
     rows = sorted(rows, key=lambda r: r["tran_log_id"])
@@ -142,7 +152,9 @@ def test_curated_orders_keep_every_row(spark, data_dir):
     out = tempfile.mkdtemp(prefix="curated-")
     curation.write_curated_orders(curated, quarantine, out)
     curation.write_curated_orders(curated, quarantine, out)
-    assert spark.read.parquet(os.path.join(out, "orders")).count() == curated.count()
+    written = spark.read.parquet(os.path.join(out, "orders"))
+    assert written.count() == curated.count()
+    assert set(written.columns) == {*raw.columns, "order_day"}
 
 
 def test_stock_snapshot_counts_copies(spark, data_dir):
@@ -181,3 +193,5 @@ def test_dated_tables_replace_only_their_day(spark, data_dir):
     replenishment.write_pull_list(pull_list, day2, pulls)
     by_day = {r["run_date"]: r["count"] for r in spark.read.parquet(pulls).groupBy("run_date").count().collect()}
     assert by_day == {day1: pull_list.count(), day2: pull_list.count()}
+    assert replenishment.write_pull_list(pull_list.limit(0), day2, pulls).count() == 0
+    assert spark.read.parquet(pulls).count() == pull_list.count()

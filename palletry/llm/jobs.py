@@ -6,9 +6,13 @@ columns a downstream job keeps; texts and other bulky columns stay behind.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palletry.llm.audit import audit_filters
 from palletry.llm.bpe import encode_texts
 from palletry.llm.exact import find_copies
 from palletry.llm.html import extract_text
@@ -19,6 +23,8 @@ from palletry.llm.packing import pack_pieces, token_pieces
 from palletry.llm.quality import judge_quality
 from palletry.llm.toxicity import learn_toxicity, score_toxicity
 from palletry.llm.urls import judge_urls
+from palletry.session import work_dir
+from palletry.sources.tables import tables_glob
 
 # Host, path and verdict of the rules that page urls are held against.
 URL_RULES = [
@@ -104,3 +110,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 4096."""
     pieces = token_pieces(table(spark, folder, "documents").select("doc_id", "text"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from the documents in every order of applying them."""
+    state = os.path.join(work_dir(spark, "filter_audit"), uuid.uuid4().hex)
+    return audit_filters(spark, tables_glob(folder, "documents"), table(spark, folder, "labels"), state)

@@ -14,7 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palletry.plans import floor, forecasts, fulfilment, inventory, learned, orders, picking, replenishment, waves
+from palletry.plans import (
+    exceptions, floor, forecasts, fulfilment, history, inventory, learned, orders, picking, replenishment, waves,
+)
 from palletry.session import job_folder
 from palletry.sources.tables import load_warehouse
 
@@ -30,6 +32,7 @@ class RunDefaults:
     order_date: dt.date = dt.date(2026, 11, 29)
     after_date: dt.date = dt.date(2026, 11, 15)
     date_range: tuple[dt.date, dt.date] = (dt.date(2026, 11, 28), dt.date(2026, 11, 30))
+    first_hour: dt.datetime = dt.datetime(2026, 10, 1)
     backtest_range: tuple[dt.date, dt.date] = (dt.date(2026, 10, 29), dt.date(2026, 11, 23))
 
 
@@ -74,6 +77,35 @@ def on_time_shipping(spark: SparkSession, tables: str) -> DataFrame:
     return fulfilment.on_time_shipping(load_warehouse(spark, tables), RUN.as_of)
 
 
+def extract_integrity_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the rows that fail a check to quarantine and return the counts of all checks."""
+    wh = load_warehouse(spark, tables)
+    exceptions.write_integrity_quarantine(wh, job_folder(spark, "extract_quarantine", tables))
+    return exceptions.extract_integrity_audit(wh)
+
+
+def label_error_impact(spark: SparkSession, tables: str) -> DataFrame:
+    return exceptions.label_error_impact(load_warehouse(spark, tables))
+
+
+def short_pick_causes(spark: SparkSession, tables: str) -> DataFrame:
+    return exceptions.short_pick_causes(load_warehouse(spark, tables))
+
+
+def order_event_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the order history, partitioned by event day, and return it."""
+    return history.write_order_event_history(load_warehouse(spark, tables), job_folder(spark, "order_history", tables))
+
+
+def item_daily_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the item-by-day table, replacing the days it has rows for, and return it."""
+    return history.write_item_daily_activity(load_warehouse(spark, tables), job_folder(spark, "item_activity", tables))
+
+
+def work_in_progress_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    return history.work_in_progress_by_hour(load_warehouse(spark, tables), RUN.first_hour, RUN.as_of)
+
+
 def empty_pick_face(spark: SparkSession, tables: str) -> DataFrame:
     return replenishment.empty_pick_face(load_warehouse(spark, tables))
 

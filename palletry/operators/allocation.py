@@ -91,6 +91,26 @@ def ordered_running(
     return out.drop("_coarse", "_rank", "_run", "_rows_before", "_sum_before", "_next", "_has_next", "_next_bucket")
 
 
+def next_values(df: DataFrame, by: Sequence[str], coarse: Column, order: Sequence[Column], columns: dict[str, str]) -> DataFrame:
+    """Adds, per row, the smallest value that each of ``columns`` has on this or a later row of its ``by`` group.
+
+    ``columns`` maps a column to the name of its result.  Groups are cut into ``coarse`` buckets as in
+    ``ordered_running``: what lies beyond a row's bucket comes from the buckets' own minima.
+    """
+    part = [*by, "_coarse"]
+    rows = df.withColumn("_coarse", coarse)
+    ahead = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    later = Window.partitionBy(*by).orderBy(F.col("_coarse").asc_nulls_first()).rowsBetween(1, Window.unboundedFollowing)
+    buckets = rows.groupBy(*part).agg(*[F.min(c).alias(f"_{name}") for c, name in columns.items()])
+    keys = [f"_key{i}" for i in range(len(part))]
+    beyond = buckets.select(*[F.col(c).alias(k) for c, k in zip(part, keys)],
+                            *[F.min(f"_{name}").over(later).alias(f"_{name}") for name in columns.values()])
+    same = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(part, keys)]
+    near = rows.withColumns({name: F.min(c).over(ahead) for c, name in columns.items()})
+    out = near.join(beyond, same, "inner").withColumns({n: F.least(n, f"_{n}") for n in columns.values()})
+    return out.drop(*keys, "_coarse", *[f"_{n}" for n in columns.values()])
+
+
 def rank_cartons(
     candidates: DataFrame,
     order: Sequence[str] = RANK_ORDER,

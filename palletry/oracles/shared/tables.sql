@@ -17,9 +17,12 @@ t AS (SELECT tran_log_id, trim(tran_type) tran_type, end_tran_date, end_tran_tim
         CAST(end_tran_date AS DATE) + (end_tran_time - CAST(CAST(end_tran_time AS DATE) AS TIMESTAMP)) scan_ts,
         upper(rtrim(employee_id)) employee_id, upper(rtrim(employee_id_2)) employee_id_2, rtrim(location_id) location_id,
         rtrim(location_id_2) location_id_2, upper(rtrim(hu_id)) hu_id, upper(rtrim(order_number)) order_number,
-        line_number, tran_qty FROM wh_tran),
+        line_number, tran_qty, upper(rtrim(item_number)) item_number FROM wh_tran),
 wv AS (SELECT upper(rtrim(order_number)) order_number, wave_id, created_at, first_pick_at FROM wh_wave_order),
 il AS (SELECT DISTINCT upper(rtrim(order_number)) order_number, upper(rtrim(item_number)) item_number, qty, inserted_at
         FROM wh_import_line),
 mt AS (SELECT upper(rtrim(order_number)) order_number, matched_date FROM wh_match),
-hu AS (SELECT upper(rtrim(hu_id)) hu_id, upper(rtrim(control_number)) order_number FROM wh_handling_unit)
+hu AS (SELECT upper(rtrim(hu_id)) hu_id, upper(rtrim(control_number)) order_number FROM wh_handling_unit),
+lg AS (SELECT DISTINCT upper(rtrim(order_number)) order_number, logged_at, upper(trim(error_text)) error_text FROM wh_label_log),
+sp AS (SELECT upper(rtrim(order_number)) order_number, upper(rtrim(item_number)) item_number, event_ts, label
+        FROM (SELECT DISTINCT * FROM wh_pick_event) WHERE upper(trim(event_type)) = 'SHORTPICK')

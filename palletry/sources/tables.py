@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palletry.functions.codes import code, key
-from palletry.sources.schema import schema_of
+from palletry.sources.schema import TABLES, schema_of
 
 # Columns folded to upper case with surrounding spaces removed (codes) or with
 # trailing spaces removed (keys).  Names, addresses, descriptions and free text
@@ -90,7 +90,7 @@ def normalise(df: DataFrame, table: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The warehouse tables of one snapshot, normalised and lazy."""
+    """The warehouse tables of one snapshot, normalised and lazy; ``raw`` holds them as stored, by table name."""
 
     order: DataFrame
     order_line: DataFrame
@@ -108,9 +108,15 @@ class Warehouse:
     match: DataFrame
     label_log: DataFrame
     wave_order: DataFrame
+    raw: dict[str, DataFrame]
     raw_order: DataFrame | None = None
     path: str = ""
 
+    @property
+    def stock_rows(self) -> DataFrame:
+        """Current stock as extracted, repeated rows included."""
+        return normalise(self.raw["wh_stock"], "wh_stock")
+
     @property
     def spark(self) -> SparkSession:
         return self.order.sparkSession
@@ -139,6 +145,7 @@ def load_warehouse(spark: SparkSession, path: str) -> Warehouse:
         match=load("wh_match"),
         label_log=load("wh_label_log"),
         wave_order=load("wh_wave_order"),
+        raw={table: read_raw(spark, path, table) for table in TABLES},
         raw_order=read_raw(spark, path, "wh_order"),
         path=path,
     )
@@ -176,5 +183,6 @@ def from_frames(frames: dict[str, DataFrame], normalise_codes: bool = True) -> W
         match=get("wh_match"),
         label_log=get("wh_label_log"),
         wave_order=get("wh_wave_order"),
+        raw={table: typed(table) for table in TABLES},
         raw_order=typed("wh_order"),
     )

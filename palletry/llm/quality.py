@@ -1,12 +1,13 @@
 """Keep-or-drop rules for documents: base text statistics and an n-gram log-likelihood ratio.
 
-Words and word pairs are counted over the whole corpus, in trusted documents (running prose by strict text rules)
-and in all.  A document's score is the mean log ratio of the two over its n-grams; a fixed threshold decides, so
-equal texts always get equal verdicts.
-
-Everything is built-in column expressions.  The counts are a distributed table with a row for every n-gram that
-occurs more than once, so it grows with the corpus.  The commonest n-grams, which would crowd single tasks, are
-weighed where the text lies, and the others by a join; texts themselves are not moved for it.
+The n-grams are runs of up to four characters into which words are cut, by their hash: every character counts
+once, and scripts without spaces need no other rule.  They are counted over the whole corpus, in trusted documents
+(running prose by strict text rules) and in all.  A document's score is the mean log ratio of the two over its
+runs; a fixed threshold decides, so equal texts always get equal verdicts.
+
+Everything is built-in column expressions.  The counts are a distributed table with a row for every run, so it
+grows with the corpus.  The commonest runs, which would crowd single tasks, are weighed where the text lies, and
+the others by a join; texts themselves are not moved for it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from palletry.session import checkpoint_dir
 
 SYMBOLS = r"[#*$%&|<>]"
 
+#: Characters of an n-gram.
+RUN = 4
 #: Weights of the commonest n-grams that are sent to every executor at most; the others are joined by a shuffle.
 MOST_COMMON = 1 << 16
 
@@ -77,50 +80,45 @@ def is_prose(n_words: Column, word_chars: Column, text: Column) -> Column:
     return F.coalesce((n_words >= 50) & (letters >= 0.9 * word_chars), F.lit(False))
 
 
-def grams(hashes: Column) -> Column:
-    """Hashes of the words and word pairs of a text, from its words' hashes."""
-    return F.concat(hashes, F.transform(F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0))),
-                                        lambda b, i: F.xxhash64(F.get(hashes, i), b)))
+def runs(text: Column) -> Column:
+    """The text's words cut into runs of ``RUN`` characters, the last one of a word shorter."""
+    return F.regexp_extract_all(text, F.lit(rf"[^\x20\x09-\x0D]{{1,{RUN}}}"), F.lit(0))
 
 
 def score_texts(docs: DataFrame, smoothing: float) -> DataFrame:
-    """``_text, score``: per distinct text (by hash) the mean log ratio of its n-grams, counted over all of ``docs``."""
+    """``_text, score``: per distinct text (by hash) the mean log ratio of its runs, counted over all of ``docs``."""
     checkpoint_dir(docs.sparkSession)
-    hashed = docs.select("text", words_of(F.col("text")).alias("words")).where(F.size("words") > 0).select(
-        F.xxhash64("text").alias("_text"), F.transform("words", lambda w: F.xxhash64(w)).alias("h"),
-        is_prose(F.size("words"), F.char_length(F.array_join("words", "")), F.col("text")).cast("long").alias("trusted"))
-    found = hashed.select("_text", "trusted", let(F.col("h"), grams).alias("grams"))
-
-    # The row without an n-gram holds the totals.  N-grams that occur once need no row: their text knows all of them.
-    counted = found.select("trusted", F.size("grams").alias("n"), F.explode(
-        F.concat("grams", F.array(F.lit(None).cast("bigint")))).alias("gram"))
-    times = F.when(F.col("gram").isNull(), F.col("n")).otherwise(1)
-    counts = counted.groupBy("gram").agg(F.sum(times).alias("raw"), F.sum(times * F.col("trusted")).alias("target"))
-    counts = counts.where("raw > 1").checkpoint()
-    total, trusted = counts.where("gram is null").select("raw", "target").first() or (1, 1)
-    share = (trusted + 1) / (total + 1)
-
-    def weight(raw: Column, target: Column) -> Column:
-        return F.log((target + smoothing * share) / (raw + smoothing) / share)
-
-    weights = counts.where("gram is not null").select("gram", "raw", weight(F.col("raw"), F.col("target")).alias("weight"))
-    common = F.col("raw") * MOST_COMMON >= total  # so there are MOST_COMMON such n-grams at most
-    each = found.select("_text", "trusted", F.explode("grams").alias("gram")).join(
-        F.broadcast(weights.where(common).select("gram", F.col("weight").alias("known"))), "gram", "left")
-    rare = each.where("known is null").join(weights.where(~common).select("gram", "weight"), "gram", "left").select(
-        "_text", F.coalesce("weight", weight(F.lit(1), F.col("trusted"))).alias("weight"))
-    parts = [part.groupBy("_text").agg(F.sum("weight").alias("sum"), F.count(F.lit(1)).alias("n")) for part in (
-        each.where("known is not null").select("_text", F.col("known").alias("weight")), rare)]
-    return parts[0].union(parts[1]).groupBy("_text").agg((F.sum("sum") / F.sum("n")).alias("score")).checkpoint()
-
-
-def judge_quality(docs: DataFrame, smoothing: float = 16.0, threshold: float = -0.05, min_words: int = 50,
+    words = words_of(F.col("text"))
+    trusted = let(words, lambda w: is_prose(F.size(w), F.char_length(F.array_join(w, "")), F.col("text")))
+    found = docs.where("text is not null").withColumn("trusted", trusted.cast("long")).select(
+        "text", "trusted", F.explode(runs(F.col("text"))).alias("run"))
+    counts = found.groupBy(F.xxhash64("run").alias("run")).agg(
+        F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("target")).checkpoint()
+    total, target = counts.agg(F.sum("raw"), F.sum("target")).first()
+    total, target = total or 0, target or 0
+    share = (target + 1) / (total + 1)
+    weight = F.log((F.col("target") + smoothing * share) / (F.col("raw") + smoothing) / share)
+    common = F.col("raw") * MOST_COMMON >= total  # so there are MOST_COMMON such runs at most
+    known = counts.where(common).select("run", weight.alias("known"))
+    rest = counts.where(~common).select("run", weight.alias("weight"))
+
+    # One row per text for its common runs, and one for each other run it has.
+    each = docs.where("text is not null").select(F.xxhash64("text").alias("_text"), F.explode(runs(F.col("text"))).alias("run"))
+    each = each.withColumn("run", F.xxhash64("run")).join(F.broadcast(known), "run", "left")
+    met = each.groupBy("_text", F.when(F.col("known").isNull(), F.col("run")).alias("run")).agg(
+        F.sum("known").alias("sum"), F.count(F.lit(1)).alias("n")).checkpoint()
+    rare = met.where("run is not null").join(rest, "run").select("_text", (F.col("weight") * F.col("n")).alias("sum"), "n")
+    return met.where("run is null").select("_text", "sum", "n").union(rare).groupBy("_text").agg(
+        (F.sum("sum") / F.sum("n")).alias("score")).checkpoint()
+
+
+def judge_quality(docs: DataFrame, smoothing: float = 16.0, threshold: float = -0.3, min_words: int = 50,
                   max_repeat_percent: int = 50) -> DataFrame:
     """``docs`` with its base statistics, ``base_failed``, ``score`` and ``kept``.
 
     A document fails the base rules with fewer than ``min_words`` words or more than ``max_repeat_percent``
     percent of its words in repeated three-word windows.  Others are kept if the mean log ratio of their
-    n-grams is at least ``threshold``.  ``smoothing`` is the number of occurrences, divided like the whole corpus,
+    n-grams is at least ``threshold``: at -0.3 they are a quarter rarer in trusted prose than in the corpus.  ``smoothing`` is the number of occurrences, divided like the whole corpus,
     that every n-gram has besides its own: rare ones say little.  Null and empty texts have no words, score 0 and
     fail; repeated rows are judged alike, one result per row; an empty table gives an empty result.
     Columns of ``docs`` that carry a result's name are replaced.

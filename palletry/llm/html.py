@@ -13,7 +13,8 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import cache
 from html.parser import HTMLParser
 
@@ -35,6 +36,9 @@ ENDS = {t: {t} for t in ("li", "option", "tr")} | {t: {"td", "th"} for t in ("td
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
     "menu nav ol p pre section table ul".split())
+# Elements that a paragraph or list item outside them does not end with.
+HOLDS_PARAGRAPHS = frozenset("article section div td th li blockquote aside footer header main nav form".split())
+HOLDS_ITEMS = frozenset("ul ol table dl select".split())
 
 GOOD_NAMES = re.compile(r"\b(article|body|content|entry|main|post|story|text)")
 BAD_NAMES = re.compile(
@@ -53,12 +57,18 @@ class Node:
 
 
 class PageTree(HTMLParser):
-    """Block elements and text runs of a page, parents before children, in page order."""
+    """Block elements and text runs of a page, parents before children, in page order.
 
-    def __init__(self, page: str) -> None:
+    The places of open elements are kept by tag, so that an end tag finds its element, or that there is none,
+    without a search.  Only ``labelled`` pages have their ``data-main`` attributes read.
+    """
+
+    def __init__(self, page: str, labelled: bool = False) -> None:
         super().__init__(convert_charrefs=True)
+        self.labelled = labelled
         self.nodes = [Node("page", "", -1, 0)]
         self.open = [0]
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.run: Node | None = None
         self.hidden: list[str] = []
         self.links = 0
@@ -82,25 +92,40 @@ class PageTree(HTMLParser):
         else:
             self.run = None
             if tag in ENDS_PARAGRAPH:
-                self.leave({"p"}, "article section div td th li blockquote aside footer header main nav form")
-            self.leave(ENDS.get(tag, set()), "ul ol table dl select")
+                self.leave({"p"}, HOLDS_PARAGRAPHS)
+            if tag in ENDS:
+                self.leave(ENDS[tag], HOLDS_ITEMS)
             if tag not in VOID:
                 given = dict(attrs)
                 names = re.sub(r"[_-]", " ", " ".join(given.get(k) or "" for k in ("class", "id", "role"))).lower()
-                parent = self.nodes[self.open[-1]]
-                label = int(given.get("data-main", parent.label))
+                label = self.nodes[self.open[-1]].label
+                if self.labelled:
+                    label = int(given.get("data-main", label))
                 self.nodes.append(Node(tag, names, self.open[-1], label))
+                self.places[tag].append(len(self.open))
                 self.open.append(len(self.nodes) - 1)
 
-    def leave(self, tags: set[str], barriers: str) -> None:
+    def innermost(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element of ``tags``; 0 if none is open."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def end(self, place: int) -> None:
+        """End the open element at ``place`` and all inside it."""
+        while len(self.open) > place:
+            self.places[self.nodes[self.open.pop()].tag].pop()
+
+    def leave(self, tags: set[str], barriers: frozenset[str]) -> None:
         """End the innermost open element of ``tags``, unless it lies outside one of ``barriers``."""
-        for k in range(len(self.open) - 1, 0, -1):
-            tag = self.nodes[self.open[k]].tag
-            if tag in tags:
-                del self.open[k:]
-                return
-            if tag in barriers.split():
-                return
+        place = self.innermost(tags)
+        if place and place >= self.innermost(barriers):
+            self.end(place)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections in square brackets that no standard names are comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
@@ -110,11 +135,10 @@ class PageTree(HTMLParser):
             self.links = max(0, self.links - 1)
         elif tag not in INLINE and tag != "br":
             self.run = None
-            for k in range(len(self.open) - 1, 0, -1):
-                if self.nodes[self.open[k]].tag == tag:
-                    del self.open[k:]
-                    self.links = 0
-                    break
+            place = self.innermost([tag])
+            if place:
+                self.end(place)
+                self.links = 0
 
     def handle_data(self, data: str) -> None:
         if self.hidden:
@@ -262,7 +286,7 @@ def training_pages(number: int = 120, seed: int = 11) -> list[str]:
 @cache
 def trained_model() -> ContentModel:
     model = ContentModel()
-    model.fit([PageTree(p).nodes for p in training_pages()])
+    model.fit([PageTree(p, labelled=True).nodes for p in training_pages()])
     return model
 
 

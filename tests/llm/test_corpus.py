@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from palletry.llm.bpe import WordEncoder, encode_texts, word_file
 from palletry.llm.exact import chunks, find_copies, one_space
-from palletry.llm.html import extract_text
+from palletry.llm.html import PageTree, extract_text
 from palletry.llm.language import identify_languages, learn_languages, train
 from palletry.llm.licenses import NOTICES, find_licenses
 from palletry.llm.neardup import find_near_copies
@@ -284,6 +285,24 @@ def test_main_text_of_pages_laid_out_differently(spark):
     assert [r.text for r in found.collect()] == list(pages.values())
 
 
+def test_malformed_pages_give_their_text(spark):
+    words = prose(40, 5)
+    # Pages made up for the test, with marks of other programs, unknown sections and tags that never match.
+    pages = [f"<div data-main='js/app'><article><p>{words}</p></article></div>", f"<article data-main><p>{words}</p></article>",
+             f"<article><![foo[ b ]]><p>{words}</p><![1]></article>", f"<article><p>{words}</p><![", f"<article><p>{words}</p></",
+             f"<article><p>{words}</p><!x><!-- --!></article>"]
+    found = extract_text(spark.createDataFrame(list(enumerate(pages)), "page_id int, html string")).orderBy("page_id").collect()
+    assert all(r.text.startswith(words) for r in found)
+
+
+@pytest.mark.parametrize("tag", ["div", "h1", "center", "li", "p", "span"])
+def test_tags_without_an_end_take_time_in_proportion(tag):
+    begun = time.process_time()
+    nodes = PageTree("<p><li>" + f"<{tag}>x</q></section>" * 20_000).nodes
+    assert len(nodes) >= 3
+    assert time.process_time() - begun < 5
+
+
 def test_url_verdicts_match_a_plain_search(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("a.example.net", "/en/x", "block"),
              ("example.net", "/en/", "block"), ("Org", "/fr/", "allow"), ("", "/", "block"), (None, "/", "block"),

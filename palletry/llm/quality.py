@@ -90,9 +90,10 @@ def score_texts(docs: DataFrame, smoothing: float) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     words = words_of(F.col("text"))
     trusted = let(words, lambda w: is_prose(F.size(w), F.char_length(F.array_join(w, "")), F.col("text")))
-    found = docs.where("text is not null").withColumn("trusted", trusted.cast("long")).select(
-        "text", "trusted", F.explode(runs(F.col("text"))).alias("run"))
-    counts = found.groupBy(F.xxhash64("run").alias("run")).agg(
+    # Whatever reads a whole text comes before its runs become rows.
+    found = docs.where("text is not null").select(
+        F.xxhash64("text").alias("_text"), trusted.cast("long").alias("trusted"), runs(F.col("text")).alias("runs"))
+    counts = found.select("trusted", F.explode("runs").alias("run")).groupBy(F.xxhash64("run").alias("run")).agg(
         F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("target")).checkpoint()
     total, target = counts.agg(F.sum("raw"), F.sum("target")).first()
     total, target = total or 0, target or 0
@@ -103,8 +104,7 @@ def score_texts(docs: DataFrame, smoothing: float) -> DataFrame:
     rest = counts.where(~common).select("run", weight.alias("weight"))
 
     # One row per text for its common runs, and one for each other run it has.
-    each = docs.where("text is not null").select(F.xxhash64("text").alias("_text"), F.explode(runs(F.col("text"))).alias("run"))
-    each = each.withColumn("run", F.xxhash64("run")).join(F.broadcast(known), "run", "left")
+    each = found.select("_text", F.explode("runs").alias("run")).withColumn("run", F.xxhash64("run")).join(F.broadcast(known), "run", "left")
     met = each.groupBy("_text", F.when(F.col("known").isNull(), F.col("run")).alias("run")).agg(
         F.sum("known").alias("sum"), F.count(F.lit(1)).alias("n")).checkpoint()
     rare = met.where("run is not null").join(rest, "run").select("_text", (F.col("weight") * F.col("n")).alias("sum"), "n")

@@ -76,7 +76,7 @@ def is_prose(n_words: Column, word_chars: Column, text: Column) -> Column:
 
     Letters of scripts without case count, and so do the marks that belong to them.
     """
-    letters = F.regexp_count(text, F.lit(r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"))
+    letters = F.char_length(F.regexp_replace(text, r"[^\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""))
     return F.coalesce((n_words >= 50) & (letters >= 0.9 * word_chars), F.lit(False))
 
 
@@ -92,8 +92,9 @@ def score_texts(docs: DataFrame, smoothing: float) -> DataFrame:
     trusted = let(words, lambda w: is_prose(F.size(w), F.char_length(F.array_join(w, "")), F.col("text")))
     # Whatever reads a whole text comes before its runs become rows.
     found = docs.where("text is not null").select(
-        F.xxhash64("text").alias("_text"), trusted.cast("long").alias("trusted"), runs(F.col("text")).alias("runs"))
-    counts = found.select("trusted", F.explode("runs").alias("run")).groupBy(F.xxhash64("run").alias("run")).agg(
+        F.xxhash64("text").alias("_text"), trusted.cast("long").alias("trusted"), "text")
+    each_run = F.explode(runs(F.col("text"))).alias("run")
+    counts = found.select("trusted", each_run).groupBy(F.xxhash64("run").alias("run")).agg(
         F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("target")).checkpoint()
     total, target = counts.agg(F.sum("raw"), F.sum("target")).first()
     total, target = total or 0, target or 0
@@ -104,7 +105,7 @@ def score_texts(docs: DataFrame, smoothing: float) -> DataFrame:
     rest = counts.where(~common).select("run", weight.alias("weight"))
 
     # One row per text for its common runs, and one for each other run it has.
-    each = found.select("_text", F.explode("runs").alias("run")).withColumn("run", F.xxhash64("run")).join(F.broadcast(known), "run", "left")
+    each = found.select("_text", each_run).withColumn("run", F.xxhash64("run")).join(F.broadcast(known), "run", "left")
     met = each.groupBy("_text", F.when(F.col("known").isNull(), F.col("run")).alias("run")).agg(
         F.sum("known").alias("sum"), F.count(F.lit(1)).alias("n")).checkpoint()
     rare = met.where("run is not null").join(rest, "run").select("_text", (F.col("weight") * F.col("n")).alias("sum"), "n")
@@ -118,9 +119,10 @@ def judge_quality(docs: DataFrame, smoothing: float = 16.0, threshold: float = -
 
     A document fails the base rules with fewer than ``min_words`` words or more than ``max_repeat_percent``
     percent of its words in repeated three-word windows.  Others are kept if the mean log ratio of their
-    n-grams is at least ``threshold``: at -0.3 they are a quarter rarer in trusted prose than in the corpus.  ``smoothing`` is the number of occurrences, divided like the whole corpus,
-    that every n-gram has besides its own: rare ones say little.  Null and empty texts have no words, score 0 and
-    fail; repeated rows are judged alike, one result per row; an empty table gives an empty result.
+    n-grams is at least ``threshold``: at -0.3 they are a quarter rarer in trusted prose than in the corpus.
+    ``smoothing`` is the number of occurrences, divided like the whole corpus, that every n-gram has besides its
+    own: rare ones say little.  Null and empty texts have no words, score 0 and fail; repeated rows are judged
+    alike, one result per row; an empty table gives an empty result.
     Columns of ``docs`` that carry a result's name are replaced.
     """
     scores = score_texts(docs.select("text"), smoothing)

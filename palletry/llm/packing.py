@@ -9,18 +9,24 @@ largest first.  Each piece then looks up its place by its length and its rank am
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from palletry.llm.bpe import encoder_for, word_file
+from palletry.llm.bpe import BLANK, KNOWN_WORDS, WordEncoder, word_file
 from palletry.session import checkpoint_dir
 
 #: Pieces of one length are ranked in parts of about this size, so a common length is shared by many tasks.
 PART_ROWS = 2000
+RUNS_AT_ONCE = 1000
+WHITE = regex.compile(f"[{BLANK}]+")
 
 
 def best_mix(worth: np.ndarray) -> np.ndarray:
@@ -131,12 +137,60 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, rounds: int = 400) -> D
     return numbered.withColumn("_place", look_up(number)).select(*pieces.columns, "_place.*")
 
 
+class RunEncoder(WordEncoder):
+    """Token ids of whole texts by the tokenizers library, which sees every run between white space once.
+
+    White space has no tokens of its own, so a text's ids are those of its runs.  New runs are encoded many at a
+    time, with a special token between them.
+    """
+
+    def __init__(self, settings: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+        self.tokenizer = Tokenizer.from_str(settings)
+        self.between_id, between = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
+        self.between = between.content
+        self.codes: dict[str, bytes] = {}
+
+    def runs(self, text: str) -> list[str]:
+        # Python also splits at the separators 1C to 1F, which are no white space to the library.
+        return WHITE.split(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def learn(self, words: Iterable[str]) -> None:
+        alone = {w for w in words if self.between in w}
+        self.codes |= {w: self.ids(w).tobytes() for w in alone}
+        rest = [w for w in words if w not in alone]
+        for start in range(0, len(rest), RUNS_AT_ONCE):
+            some = rest[start : start + RUNS_AT_ONCE]
+            ids = self.ids(f" {self.between} ".join(some))
+            ends = (4 * np.flatnonzero(ids == self.between_id)).tolist()
+            whole = ids.tobytes()
+            self.codes |= {w: whole[a:b] for w, a, b in zip(some, [0, *(e + 4 for e in ends)], [*ends, len(whole)])}
+
+    def release(self, held: list[tuple[int, list[str]]]) -> Iterator[tuple[int, bytes, str]]:
+        runs = set().union(*(r for _, r in held))
+        new = runs.difference(self.codes)
+        if len(self.codes) + len(new) > KNOWN_WORDS:
+            self.codes, new = {}, runs
+        self.learn(new)
+        for k, runs in held:
+            yield k, b"".join(map(self.codes.__getitem__, runs)), ""
+
+
+@lru_cache(maxsize=1)
+def run_encoder(settings: str) -> RunEncoder:
+    """One encoder per Python worker, so that runs stay known from batch to batch."""
+    return RunEncoder(settings)
+
+
 def cut_tokens(text: Column, settings: str, capacity: int, end_id: int) -> Column:
     """The token ids of ``text`` and ``end_id``, cut into an array of pieces of at most ``capacity`` ids."""
 
     @F.arrow_udf("array<struct<start: bigint, length: bigint, ids: binary>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = encoder_for(settings, decodes=False)
+        encoder = run_encoder(settings)
         step, end = 4 * capacity, end_id.to_bytes(4, "little")
         for texts in batches:
             ids = [[] for _ in texts]
@@ -156,6 +210,8 @@ def cut_tokens(text: Column, settings: str, capacity: int, end_id: int) -> Colum
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """One row per piece of every document: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
+    ``vocabulary`` is a tokenizer file with a special token that drops white space (default: the word-level one).
+
     A document is the token ids of its whole ``text`` (null: empty) and ``end_id``; only longer ones than
     ``capacity`` are cut.  ``ids`` holds little-endian unsigned 32-bit numbers.  Repeated rows each give their
     pieces; an empty table gives none; other columns are left out.

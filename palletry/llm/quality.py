@@ -24,6 +24,8 @@ SYMBOLS = r"[#*$%&|<>]"
 RUN = 4
 #: Weights of the commonest n-grams that are sent to every executor at most; the others are joined by a shuffle.
 MOST_COMMON = 1 << 16
+#: Texts whose scores are sent to every executor at most (about 40 MB); of more, rows and scores meet by a shuffle.
+FEW_TEXTS = 1 << 20
 
 
 def repeated_words(hashes: Column) -> Column:
@@ -126,6 +128,8 @@ def judge_quality(docs: DataFrame, smoothing: float = 16.0, threshold: float = -
     Columns of ``docs`` that carry a result's name are replaced.
     """
     scores = score_texts(docs.select("text"), smoothing)
+    if scores.count() <= FEW_TEXTS:
+        scores = F.broadcast(scores)
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     judged = with_statistics(docs).withColumns({"base_failed": failed, "_text": F.xxhash64("text")}).drop("_hashes", "score")

@@ -77,7 +77,9 @@ def test_long_texts_are_encoded_in_pieces(monkeypatch):
 
 
 def test_pieces_cover_their_documents_and_fill_sequences_without_gaps(spark):
-    texts = ODD + [prose(n, n) for n in (3000, 900, 40, 40, 7000)]
+    # Deliberately odd characters, made up for the test; some are newer than the library's tables.
+    odd = ["<|startoftext|>a b<|endoftext|><|startoftext|>", "a\x1cb \x1d c\u3000D\x85e", "ΑΣ İ don't", "\u1c89\ua7cb a\U000323af"]
+    texts = ODD + odd + [prose(n, n) for n in (3000, 900, 40, 40, 7000)]
     pieces = token_pieces(table(spark, texts))
     rows = pack_pieces(pieces, rounds=20).collect()
     reference = Tokenizer.from_file(word_file())

@@ -20,12 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from palletry.llm.bpe import BLANK, KNOWN_WORDS, WordEncoder, word_file
+from palletry.llm.bpe import BLANK, WordEncoder, word_file
 from palletry.session import checkpoint_dir
 
 #: Pieces of one length are ranked in parts of about this size, so a common length is shared by many tasks.
 PART_ROWS = 2000
+#: Runs encoded at once, and runs a task remembers: they bound memory, not results.
 RUNS_AT_ONCE = 1000
+KNOWN_RUNS = 200_000
 WHITE = regex.compile(f"[{BLANK}]+")
 
 
@@ -172,7 +174,7 @@ class RunEncoder(WordEncoder):
     def release(self, held: list[tuple[int, list[str]]]) -> Iterator[tuple[int, bytes, str]]:
         runs = set().union(*(r for _, r in held))
         new = runs.difference(self.codes)
-        if len(self.codes) + len(new) > KNOWN_WORDS:
+        if len(self.codes) + len(new) > KNOWN_RUNS:
             self.codes, new = {}, runs
         self.learn(new)
         for k, runs in held:
@@ -181,7 +183,7 @@ class RunEncoder(WordEncoder):
 
 @lru_cache(maxsize=1)
 def run_encoder(settings: str) -> RunEncoder:
-    """One encoder per Python worker, so that runs stay known from batch to batch."""
+    """One encoder per Python worker."""
     return RunEncoder(settings)
 
 
@@ -203,6 +205,7 @@ def cut_tokens(text: Column, settings: str, capacity: int, end_id: int) -> Colum
                              for at in range(0, len(whole), step)])
             yield pa.array(rows, pa.list_(pa.struct(
                 [("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])))
+        encoder.codes = {}  # the worker goes on to other tasks
 
     return cut(text)
 

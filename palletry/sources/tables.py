@@ -122,38 +122,43 @@ class Warehouse:
         return self.order.sparkSession
 
 
+# The bundle's field for each table.
+FIELDS: dict[str, str] = {t: "imports" if t == "wh_import" else t.removeprefix("wh_") for t in TABLES}
+
+
+def _bundle(tables: dict[str, DataFrame], raw: dict[str, DataFrame], path: str = "") -> Warehouse:
+    return Warehouse(**{FIELDS[t]: df for t, df in tables.items()}, raw=raw, raw_order=raw["wh_order"], path=path)
+
+
+def _folded(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables with normalised codes, identical stock rows counted once."""
+    tables = {t: normalise(df, t) for t, df in raw.items()}
+    return tables | {"wh_stock": tables["wh_stock"].distinct()}
+
+
 def load_warehouse(spark: SparkSession, path: str) -> Warehouse:
     """Read every warehouse table under ``path`` with declared schemas and normalised codes."""
+    raw = {t: read_raw(spark, path, t) for t in TABLES}
+    return _bundle(_folded(raw), raw, path)
 
-    def load(table: str) -> DataFrame:
-        return normalise(read_raw(spark, path, table), table)
-
-    return Warehouse(
-        order=load("wh_order"),
-        order_line=load("wh_order_line"),
-        pick=load("wh_pick"),
-        item=load("wh_item"),
-        stock=load("wh_stock").distinct(),
-        location=load("wh_location"),
-        employee=load("wh_employee"),
-        tran=load("wh_tran"),
-        imports=load("wh_import"),
-        handling_unit=load("wh_handling_unit"),
-        shipment=load("wh_shipment"),
-        pick_event=load("wh_pick_event"),
-        import_line=load("wh_import_line"),
-        match=load("wh_match"),
-        label_log=load("wh_label_log"),
-        wave_order=load("wh_wave_order"),
-        raw={table: read_raw(spark, path, table) for table in TABLES},
-        raw_order=read_raw(spark, path, "wh_order"),
-        path=path,
-    )
+
+def write_curated(wh: Warehouse, folder: str) -> None:
+    """Write every table of the bundle, as normalised, to ``folder``, in place of the last night's."""
+    for table, field in FIELDS.items():
+        getattr(wh, field).write.mode("overwrite").parquet(table_path(folder, table))
+
+
+def load_curated(spark: SparkSession, folder: str, path: str) -> Warehouse:
+    """The bundle from tables that ``write_curated`` wrote to ``folder``; ``path`` holds the extracts they came from.
+
+    Codes were folded and repeated stock rows dropped once, when the tables were written.  A report's filters on
+    status, type or carrier then reach the Parquet scan, and stock needs no shuffle before it is used.
+    """
+    return _bundle({t: read_raw(spark, folder, t) for t in TABLES}, {t: read_raw(spark, path, t) for t in TABLES}, path)
 
 
 def from_frames(frames: dict[str, DataFrame], normalise_codes: bool = True) -> Warehouse:
     """A bundle from DataFrames keyed by table name (``wh_order`` ...); missing tables are empty."""
-
     spark = next(iter(frames.values())).sparkSession
 
     def typed(table: str) -> DataFrame:
@@ -162,27 +167,5 @@ def from_frames(frames: dict[str, DataFrame], normalise_codes: bool = True) -> W
             return spark.createDataFrame([], schema)
         return frames[table].select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
-    def get(table: str) -> DataFrame:
-        df = typed(table)
-        return normalise(df, table) if normalise_codes else df
-
-    return Warehouse(
-        order=get("wh_order"),
-        order_line=get("wh_order_line"),
-        pick=get("wh_pick"),
-        item=get("wh_item"),
-        stock=get("wh_stock").distinct(),
-        location=get("wh_location"),
-        employee=get("wh_employee"),
-        tran=get("wh_tran"),
-        imports=get("wh_import"),
-        handling_unit=get("wh_handling_unit"),
-        shipment=get("wh_shipment"),
-        pick_event=get("wh_pick_event"),
-        import_line=get("wh_import_line"),
-        match=get("wh_match"),
-        label_log=get("wh_label_log"),
-        wave_order=get("wh_wave_order"),
-        raw={table: typed(table) for table in TABLES},
-        raw_order=typed("wh_order"),
-    )
+    raw = {t: typed(t) for t in TABLES}
+    return _bundle(_folded(raw) if normalise_codes else raw, raw)

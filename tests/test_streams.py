@@ -145,6 +145,22 @@ def test_live_import_feed_keeps_latest_import(spark, data_dir, job_dir):
         assert row["has_order"] == (number in known)
 
 
+def test_reports_over_curated_tables_filter_in_the_scan(spark, data_dir, capsys):
+    from palletry.plans import fulfilment, orders
+    from palletry.sources.tables import load_curated, write_curated
+
+    path, folder = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="curated-")
+    wh = load_warehouse(spark, path)
+    for _ in range(2):
+        write_curated(wh, folder)
+    curated = load_curated(spark, folder, path)
+    for report in (fulfilment.order_fill_outlook, orders.open_lines_by_status, orders.wrong_order_type):
+        assert rows_of(report(curated).collect()) == rows_of(report(wh).collect())
+    orders.open_lines_by_status(curated).explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert any("status" in line for line in pushed)
+
+
 def test_curated_orders_keep_every_row(spark, data_dir):
     raw = read_raw(spark, os.path.join(data_dir, "odd"), "wh_order")
     curated, quarantine = curation.curate_orders(raw)

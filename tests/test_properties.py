@@ -129,8 +129,13 @@ def test_day_filters_equal_the_date_cast_at_the_boundaries(spark):
     assert keys(after_day("ts", "2026-11-29")) == keys(day > F.lit("2026-11-29").cast("date")) == [3, 4]
 
 
-@pytest.mark.parametrize("name", ["replen_by_order_date", "replen_by_sla", "manual_pick_by_date", "potential_shorts"])
-def test_order_day_filters_reach_the_scan(spark, data_dir, name):
-    plan = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+def pull_list(spark, folder):
+    """The report behind the daily pull list; its job returns the table it wrote."""
+    return replenishment.replen_by_order_date(load_warehouse(spark, folder), jobs.RUN.order_range, jobs.RUN.released_range)
+
+
+@pytest.mark.parametrize("report", [pull_list, jobs.replen_by_sla, jobs.manual_pick_by_date, jobs.potential_shorts])
+def test_order_day_filters_reach_the_scan(spark, data_dir, report):
+    plan = report(spark, os.path.join(data_dir, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "wh_order.parquet" in line]
     assert scans and all("PushedFilters: [" in s and "order_date" in s.split("PushedFilters: [")[1] for s in scans)

@@ -23,6 +23,8 @@ from palletry.session import work_dir
 
 #: A text in which no language reaches this share has no main language.
 LEAST_LANGUAGE_SHARE = 0.4
+#: Row numbers sent to every executor at most (about 30 MB); of more, documents and numbers meet by a shuffle.
+FEW_ROWS = 1 << 20
 
 
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -36,7 +38,9 @@ def first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Of each group in ``groups`` (``_row, group``) the row with the smallest ``doc_id``; rows without one come last."""
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
     first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("group").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")
+    stay = first.select("first._row").checkpoint()
+    # Whole texts stay where they are while the list of rows is short.
+    return rows.join(F.broadcast(stay) if stay.count() <= FEW_ROWS else stay, "_row", "left_semi").drop("_row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

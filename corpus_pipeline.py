@@ -8,6 +8,7 @@ so a lost executor costs at most one stage's work.
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
 
@@ -27,8 +28,15 @@ LEAST_LANGUAGE_SHARE = 0.4
 FEW_ROWS = 1 << 20
 
 
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Free the executors' disks of earlier stages' shuffles: Spark deletes them once the driver collects garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with ``_row``, a number of its own for every row; written first, so that retried tasks see the same."""
+    drop_finished_shuffles(spark)
     place = os.path.join(work_dir(spark, "corpus"), uuid.uuid4().hex)
     docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(place)
     return spark.read.parquet(place)

@@ -10,6 +10,7 @@ largest first.  Each piece then looks up its place by its length and its rank am
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -19,6 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from palletry.llm.bpe import BLANK, WordEncoder, word_file
 from palletry.session import checkpoint_dir
@@ -26,9 +28,12 @@ from palletry.session import checkpoint_dir
 #: Pieces of one length are ranked in parts of about this size, so a common length is shared by many tasks.
 PART_ROWS = 2000
 #: Runs encoded at once, and runs a task remembers: they bound memory, not results.
-RUNS_AT_ONCE = 1000
+RUNS_AT_ONCE = 100
 KNOWN_RUNS = 200_000
 WHITE = regex.compile(f"[{BLANK}]+")
+#: Stands between runs that are encoded together; runs that hold it are encoded alone.
+BETWEEN = "|"
+LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
 
 
 def best_mix(worth: np.ndarray) -> np.ndarray:
@@ -143,34 +148,45 @@ class RunEncoder(WordEncoder):
     """Token ids of whole texts by the tokenizers library, which sees every run between white space once.
 
     White space has no tokens of its own, so a text's ids are those of its runs.  New runs are encoded many at a
-    time, with a special token between them.
+    time, with a mark between them.  Words of Latin letters are lowered here and go straight to the merges; with a
+    comma or full stop behind them they have the word's ids and the stop's.
     """
 
     def __init__(self, settings: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(settings)
-        self.between_id, between = next(iter(self.tokenizer.get_added_tokens_decoder().items()))
-        self.between = between.content
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.between_id = self.ids(BETWEEN, self.tokenizer)[0]
         self.codes: dict[str, bytes] = {}
 
     def runs(self, text: str) -> list[str]:
         # Python also splits at the separators 1C to 1F, which are no white space to the library.
         return WHITE.split(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
-    def ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    @staticmethod
+    def ids(text: str, tokenizer: Tokenizer) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def learn(self, words: Iterable[str]) -> None:
-        alone = {w for w in words if self.between in w}
-        self.codes |= {w: self.ids(w).tobytes() for w in alone}
-        rest = [w for w in words if w not in alone]
-        for start in range(0, len(rest), RUNS_AT_ONCE):
-            some = rest[start : start + RUNS_AT_ONCE]
-            ids = self.ids(f" {self.between} ".join(some))
+    def encode_runs(self, runs: list[str], tokenizer: Tokenizer) -> None:
+        for start in range(0, len(runs), RUNS_AT_ONCE):
+            some = runs[start : start + RUNS_AT_ONCE]
+            ids = self.ids(f" {BETWEEN} ".join(some), tokenizer)
             ends = (4 * np.flatnonzero(ids == self.between_id)).tolist()
             whole = ids.tobytes()
             self.codes |= {w: whole[a:b] for w, a, b in zip(some, [0, *(e + 4 for e in ends)], [*ends, len(whole)])}
 
+    def learn(self, words: Iterable[str]) -> None:
+        latin = [(w, m[1].lower(), m[2]) for w in words if (m := LATIN_WORD.fullmatch(w))]
+        others = {*words, ",", "."}.difference(self.codes, [w for w, _, _ in latin])
+        marked = {w for w in others if BETWEEN in w}
+        self.codes |= {w: self.ids(w, self.tokenizer).tobytes() for w in marked}
+        self.encode_runs(list(others - marked), self.tokenizer)
+        self.encode_runs(list({word for _, word, _ in latin}.difference(self.codes)), self.merges)
+        codes = self.codes
+        for run, word, stop in latin:
+            codes[run] = codes[word] + codes[stop] if stop else codes[word]
+
     def release(self, held: list[tuple[int, list[str]]]) -> Iterator[tuple[int, bytes, str]]:
         runs = set().union(*(r for _, r in held))
         new = runs.difference(self.codes)

@@ -78,7 +78,8 @@ def test_long_texts_are_encoded_in_pieces(monkeypatch):
 
 def test_pieces_cover_their_documents_and_fill_sequences_without_gaps(spark):
     # Deliberately odd characters, made up for the test; some are newer than the library's tables.
-    odd = ["<|startoftext|>a b<|endoftext|><|startoftext|>", "a\x1cb \x1d c\u3000D\x85e", "ΑΣ İ don't", "\u1c89\ua7cb a\U000323af"]
+    odd = ["<|startoftext|>a b<|endoftext|><|startoftext|>", "a\x1cb \x1d c\u3000D\x85e", "ΑΣ İ don't", "\u1c89\ua7cb a\U000323af",
+           "É, ÿ. ß, Éa,. |a|, | 3, <|ENDOFTEXT|>, it's. x, \u0301y,"]
     texts = ODD + odd + [prose(n, n) for n in (3000, 900, 40, 40, 7000)]
     pieces = token_pieces(table(spark, texts))
     rows = pack_pieces(pieces, rounds=20).collect()
@@ -381,17 +382,19 @@ def test_license_texts_and_headers_are_found_whole_and_partly_changed(spark):
     assert licenses_in(spark, [half]) == [set()]
 
 
-def test_copy_stages_keep_one_row_of_each_text(spark):
+def test_copy_stages_keep_one_row_of_each_text(spark, tmp_path):
     import corpus_pipeline
 
     texts = [prose(60, k) for k in range(4)]
     rows = [(7, texts[0]), (7, texts[0]), (3, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (9, texts[3])]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for stage in (corpus_pipeline.keep_one_copy, corpus_pipeline.keep_one_near_copy):
-        kept = stage(spark, docs, "")
-        assert kept.columns == docs.columns
-        assert sorted(map(tuple, kept.collect()), key=str) == sorted(
-            [(7, texts[0]), (3, texts[1]), (None, texts[2]), (9, texts[3])], key=str)
+    made = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"_row": F.lit(1), "file": F.lit("f")})
+    made.repartition(3).write.parquet(str(tmp_path / "docs"))
+    for docs in (made, spark.read.parquet(str(tmp_path / "docs"))):
+        for stage in (corpus_pipeline.keep_one_copy, corpus_pipeline.keep_one_near_copy):
+            kept = stage(spark, docs, "")
+            assert kept.columns == docs.columns
+            assert sorted(map(tuple, kept.drop("_row", "file").collect()), key=str) == sorted(
+                [(7, texts[0]), (3, texts[1]), (None, texts[2]), (9, texts[3])], key=str)
 
 
 def test_near_copy_stage_joins_texts_from_four_fifths_on(spark):

@@ -35,20 +35,31 @@ def drop_finished_shuffles(spark: SparkSession) -> None:
 
 
 def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, a number of its own for every row; written first, so that retried tasks see the same."""
+    """``_row, doc_id, text, doc``: every row of ``docs``, whole in ``doc``, with a number of its own.
+
+    A row's number is that of its file and its place there, so retried tasks see the same and texts are not copied.
+    Rows that do not come from files are written first.
+    """
     drop_finished_shuffles(spark)
-    place = os.path.join(work_dir(spark, "corpus"), uuid.uuid4().hex)
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(place)
-    return spark.read.parquet(place)
+    if not docs.inputFiles():
+        place = os.path.join(work_dir(spark, "corpus"), uuid.uuid4().hex)
+        docs.write.parquet(place)
+        docs = spark.read.parquet(place)
+    source = docs.metadataColumn("_metadata")
+    # One name per file; Spark's driver lists the files of a table in any case.
+    files = sorted(r.file for r in docs.select(source.file_path.alias("file")).distinct().collect())
+    first = spark.createDataFrame([(f, k << 40) for k, f in enumerate(files)], "file string, first long")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("doc"), source.file_path.alias("file"), source.row_index.alias("at"))
+    return rows.join(F.broadcast(first), "file").select((F.col("first") + F.col("at")).alias("_row"), "doc_id", "text", "doc")
 
 
 def first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Of each group in ``groups`` (``_row, group``) the row with the smallest ``doc_id``; rows without one come last."""
+    """Of each group in ``groups`` (``_row, group``) the ``doc`` with the smallest ``doc_id``; those without one come last."""
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")
     first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("group").agg(F.min(order).alias("first"))
     stay = first.select("first._row").checkpoint()
     # Whole texts stay where they are while the list of rows is short.
-    return rows.join(F.broadcast(stay) if stay.count() <= FEW_ROWS else stay, "_row", "left_semi").drop("_row")
+    return rows.join(F.broadcast(stay) if stay.count() <= FEW_ROWS else stay, "_row", "left_semi").select("doc.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ CLASS_WIDTH, SORTING_ROUNDS = 1.03, 3
 FEW_IDS = 500_000
 
 #: Words whose hashes a task remembers; it bounds memory, not results.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 50_000
 
 
 class Shingler:

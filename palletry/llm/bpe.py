@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # White space of the vocabulary's patterns (Unicode's list; the separators 1C to 1F are no white space there).
 BLANK = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WHITE = regex.compile(f"[{BLANK}]+")
 
 #: Characters worked on at once and words remembered per worker: they bound memory, not results.
 PIECE_CHARS = 1 << 20
@@ -46,6 +47,18 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def text_pieces(text: str) -> Iterator[str]:
+    """``text`` in pieces of bounded length, cut at white space."""
+    start = 0
+    while len(text) - start > PIECE_CHARS:
+        blank = WHITE.search(text, start + PIECE_CHARS)
+        if not blank:
+            break
+        yield text[start : blank.start()]
+        start = blank.start()
+    yield text[start:] if start else text
+
+
 class WordEncoder:
     """Encodes words with the vocabulary and merges of one file; keeps what it has encoded.
 
@@ -135,18 +148,6 @@ class WordEncoder:
             if self.decodes:
                 self.tokens[word] = " ".join([self.names[i] for i in found])
 
-    def pieces(self, text: str) -> Iterator[str]:
-        """``text`` in pieces of bounded length, cut at white space."""
-        start = 0
-        cut = regex.compile(f"[{BLANK}]")
-        while len(text) - start > PIECE_CHARS:
-            blank = cut.search(text, start + PIECE_CHARS)
-            if not blank:
-                break
-            yield text[start : blank.start()]
-            start = blank.start()
-        yield text[start:] if start else text
-
     def runs(self, text: str) -> list[str]:
         """``text`` cut at white space, in order; around special tokens, cut into words."""
         if "<|" in text:
@@ -172,7 +173,7 @@ class WordEncoder:
         held: list[tuple[int, list[str]]] = []
         room = PIECE_CHARS
         for k, text in enumerate(texts):
-            for piece in self.pieces(text):
+            for piece in text_pieces(text):
                 held.append((k, self.runs(piece)))
                 room -= len(piece)
                 if room <= 0:

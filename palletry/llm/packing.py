@@ -10,30 +10,28 @@ largest first.  Each piece then looks up its place by its length and its rank am
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from palletry.llm.bpe import BLANK, WordEncoder, word_file
+from palletry.llm.bpe import WHITE, text_pieces, word_file
 from palletry.session import checkpoint_dir
 
 #: Pieces of one length are ranked in parts of about this size, so a common length is shared by many tasks.
 PART_ROWS = 2000
-#: Runs encoded at once, and runs a task remembers: they bound memory, not results.
-RUNS_AT_ONCE = 100
-KNOWN_RUNS = 200_000
-WHITE = regex.compile(f"[{BLANK}]+")
-#: Stands between runs that are encoded together; runs that hold it are encoded alone.
-BETWEEN = "|"
-LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
+#: Characters worked on together, and words the library is given at once: they bound memory, not results.
+GROUP_CHARS = 1 << 23
+WORDS_AT_ONCE = 100
+#: Latin letters between symbols.  Not among these: the apostrophe of contractions and what opens a special token.
+SYMBOLS = r"[!-&(-/:;=-@\[-`{-~]*"
+LATIN_RUN = f"^(?P<before>{SYMBOLS})(?P<word>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<after>{SYMBOLS})$"
 
 
 def best_mix(worth: np.ndarray) -> np.ndarray:
@@ -144,57 +142,77 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, rounds: int = 400) -> D
     return numbered.withColumn("_place", look_up(number)).select(*pieces.columns, "_place.*")
 
 
-class RunEncoder(WordEncoder):
-    """Token ids of whole texts by the tokenizers library, which sees every run between white space once.
+class RunEncoder:
+    """Token ids of whole texts by the tokenizers library, which sees every run between white space once a group.
 
-    White space has no tokens of its own, so a text's ids are those of its runs.  New runs are encoded many at a
-    time, with a mark between them.  Words of Latin letters are lowered here and go straight to the merges; with a
-    comma or full stop behind them they have the word's ids and the stop's.
+    White space has no tokens of its own, so a text's ids are those of its runs.  Most runs are Latin letters with
+    symbols around them: each of these parts is a word to the library, so they go straight to its merges, many at
+    a time, and the token that ends a word tells them apart.  Other runs go through all of the library's steps.
     """
 
     def __init__(self, settings: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(settings)
-        self.merges = Tokenizer(self.tokenizer.model)
+        model = self.tokenizer.model
+        self.merges = Tokenizer(model)
         self.merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.between_id = self.ids(BETWEEN, self.tokenizer)[0]
-        self.codes: dict[str, bytes] = {}
-
-    def runs(self, text: str) -> list[str]:
-        # Python also splits at the separators 1C to 1F, which are no white space to the library.
-        return WHITE.split(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
-
-    @staticmethod
-    def ids(text: str, tokenizer: Tokenizer) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def encode_runs(self, runs: list[str], tokenizer: Tokenizer) -> None:
-        for start in range(0, len(runs), RUNS_AT_ONCE):
-            some = runs[start : start + RUNS_AT_ONCE]
-            ids = self.ids(f" {BETWEEN} ".join(some), tokenizer)
-            ends = (4 * np.flatnonzero(ids == self.between_id)).tolist()
-            whole = ids.tobytes()
-            self.codes |= {w: whole[a:b] for w, a, b in zip(some, [0, *(e + 4 for e in ends)], [*ends, len(whole)])}
-
-    def learn(self, words: Iterable[str]) -> None:
-        latin = [(w, m[1].lower(), m[2]) for w in words if (m := LATIN_WORD.fullmatch(w))]
-        others = {*words, ",", "."}.difference(self.codes, [w for w, _, _ in latin])
-        marked = {w for w in others if BETWEEN in w}
-        self.codes |= {w: self.ids(w, self.tokenizer).tobytes() for w in marked}
-        self.encode_runs(list(others - marked), self.tokenizer)
-        self.encode_runs(list({word for _, word, _ in latin}.difference(self.codes)), self.merges)
-        codes = self.codes
-        for run, word, stop in latin:
-            codes[run] = codes[word] + codes[stop] if stop else codes[word]
-
-    def release(self, held: list[tuple[int, list[str]]]) -> Iterator[tuple[int, bytes, str]]:
-        runs = set().union(*(r for _, r in held))
-        new = runs.difference(self.codes)
-        if len(self.codes) + len(new) > KNOWN_RUNS:
-            self.codes, new = {}, runs
-        self.learn(new)
-        for k, runs in held:
-            yield k, b"".join(map(self.codes.__getitem__, runs)), ""
+        vocabulary = self.merges.get_vocab(with_added_tokens=False)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(model.end_of_word_suffix)]] = True
+
+    def runs(self, texts: list[str]) -> pa.ListArray:
+        """The runs between white space of each text."""
+        # Arrow also splits at the separators 1C to 1F, which are no white space to the library.
+        if any(c in text for text in texts for c in "\x1c\x1d\x1e\x1f"):
+            return pa.array(map(WHITE.split, texts), pa.list_(pa.string()))
+        return pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+
+    def word_ids(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of words that need no more than the merges; an empty word has none."""
+        filled = pc.not_equal(words, "")
+        some = words.filter(filled).to_pylist()
+        ids = np.concatenate([np.zeros(0, "<u4")] + [
+            np.array(self.merges.encode_batch_fast([" ".join(some[k : k + WORDS_AT_ONCE])])[0].ids, "<u4")
+            for k in range(0, len(some), WORDS_AT_ONCE)])
+        ends = np.zeros(len(words) + 1, np.int32)
+        ends[1:][filled.to_numpy(zero_copy_only=False)] = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        return pa.ListArray.from_arrays(ends.cumsum(dtype=np.int32), ids)
+
+    def run_ids(self, runs: pa.StringArray) -> pa.ListArray:
+        """The ids of each run."""
+        before, word, after = pc.extract_regex(runs, LATIN_RUN).flatten()  # all null for other runs
+        parts = pa.concat_arrays([before, pc.utf8_lower(word), after]).dictionary_encode()
+        others = runs.filter(word.is_null()).to_pylist()
+        ids = [self.word_ids(parts.dictionary)]
+        for k in range(0, len(others), WORDS_AT_ONCE):
+            encoded = self.tokenizer.encode_batch_fast(others[k : k + WORDS_AT_ONCE], add_special_tokens=False)
+            ids.append(pa.array([e.ids for e in encoded], pa.list_(pa.uint32())))
+        places = parts.indices.fill_null(-1).to_numpy().reshape(3, -1).T.copy()
+        whole = places[:, 0] < 0
+        places[whole, 0] = len(parts.dictionary) + np.arange(len(others))
+        found = pa.concat_arrays(ids).take(pa.array(places.ravel(), mask=places.ravel() < 0))
+        return pa.ListArray.from_arrays(found.offsets[::3], found.values)
+
+    def encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        runs = self.runs(texts)
+        words = runs.flatten().dictionary_encode()
+        found = self.run_ids(words.dictionary).take(words.indices)
+        ends = found.offsets.to_numpy()[runs.offsets.to_numpy()].tolist()
+        ids = found.values.to_numpy()
+        return (ids[a:b].tobytes() for a, b in zip(ends, ends[1:]))
+
+    def encode(self, texts: Iterable[str]) -> Iterator[tuple[int, bytes]]:
+        """For each text, in one or more parts: its position and ids as little-endian 32-bit numbers."""
+        held: list[tuple[int, str]] = []
+        room = GROUP_CHARS
+        for k, text in enumerate(texts):
+            for piece in text_pieces(text):
+                held.append((k, piece))
+                room -= len(piece)
+                if room <= 0:
+                    yield from zip([k for k, _ in held], self.encode_group([t for _, t in held]))
+                    held, room = [], GROUP_CHARS
+        yield from zip([k for k, _ in held], self.encode_group([t for _, t in held]))
 
 
 @lru_cache(maxsize=1)
@@ -212,7 +230,7 @@ def cut_tokens(text: Column, settings: str, capacity: int, end_id: int) -> Colum
         step, end = 4 * capacity, end_id.to_bytes(4, "little")
         for texts in batches:
             ids = [[] for _ in texts]
-            for k, part, _ in encoder.encode(t.as_py() or "" for t in texts):
+            for k, part in encoder.encode(t.as_py() or "" for t in texts):
                 ids[k].append(part)
             rows = []
             for parts in ids:
@@ -221,7 +239,6 @@ def cut_tokens(text: Column, settings: str, capacity: int, end_id: int) -> Colum
                              for at in range(0, len(whole), step)])
             yield pa.array(rows, pa.list_(pa.struct(
                 [("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])))
-        encoder.codes = {}  # the worker goes on to other tasks
 
     return cut(text)
 

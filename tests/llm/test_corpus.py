@@ -20,7 +20,7 @@ from palletry.llm.html import PageTree, extract_text
 from palletry.llm.language import identify_languages, learn_languages, train
 from palletry.llm.licenses import NOTICES, find_licenses
 from palletry.llm.neardup import find_near_copies
-from palletry.llm.packing import pack_pieces, plan_sequences, token_pieces
+from palletry.llm.packing import RunEncoder, pack_pieces, plan_sequences, token_pieces
 from palletry.llm.quality import judge_quality
 from palletry.llm.toxicity import ToxicityModel, evidence, learn_insults, score_toxicity
 from palletry.llm.urls import judge_urls
@@ -97,6 +97,36 @@ def test_pieces_cover_their_documents_and_fill_sequences_without_gaps(spark):
     assert pack_pieces(pieces.limit(0)).count() == 0
 
 
+def test_the_library_merges_each_word_of_a_group_once():
+    with open(word_file(), encoding="utf-8") as f:
+        encoder = RunEncoder(f.read())
+    merges, merged = encoder.merges, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            merged.extend(word for text in texts for word in text.split())
+            return merges.encode_batch_fast(texts, **options)
+
+    encoder.merges = Recorder()
+    texts = [prose(2000, 8), prose(2000, 9).title(), prose(2000, 8).replace(" ", ", (") + "!"]
+    assert len(list(encoder.encode(texts))) == 3
+    assert sorted(merged) == sorted({*" ".join(texts[:2]).lower().split(), ",", "(", "!"})
+
+
+def test_groups_without_words_and_long_texts_keep_their_ids(monkeypatch):
+    monkeypatch.setattr("palletry.llm.bpe.PIECE_CHARS", 50)
+    monkeypatch.setattr("palletry.llm.packing.GROUP_CHARS", 120)
+    with open(word_file(), encoding="utf-8") as f:
+        encoder = RunEncoder(f.read())
+    reference = Tokenizer.from_file(word_file())
+    for texts in ([], [""], [" \n", ""], [prose(300, 2), "", "1 2", prose(5, 3)], ["中文 " * 300, "\x1c a"]):
+        found = [b""] * len(texts)
+        for k, ids in encoder.encode(texts):
+            found[k] += ids
+        assert [np.frombuffer(f, "<u4").tolist() for f in found] == [
+            reference.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_plan_uses_every_piece_and_nearly_fills_sequences(seed):
     draw = np.random.default_rng(seed)

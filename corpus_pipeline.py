@@ -12,6 +12,7 @@ import gc
 import os
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,9 @@ def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
     source = docs.metadataColumn("_metadata")
     # One name per file; Spark's driver lists the files of a table in any case.
     files = sorted(r.file for r in docs.select(source.file_path.alias("file")).distinct().collect())
-    first = spark.createDataFrame([(f, k << 40) for k, f in enumerate(files)], "file string, first long")
+    # An Arrow table, unlike a list of rows, needs no Python workers, which would stay beside those of the stages.
+    first = spark.createDataFrame(pa.table({
+        "file": pa.array(files, pa.string()), "first": pa.array([k << 40 for k in range(len(files))], pa.int64())}))
     rows = docs.select("doc_id", "text", F.struct("*").alias("doc"), source.file_path.alias("file"), source.row_index.alias("at"))
     return rows.join(F.broadcast(first), "file").select((F.col("first") + F.col("at")).alias("_row"), "doc_id", "text", "doc")
 

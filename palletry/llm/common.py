@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +13,28 @@ SPACES = r"[\x20\x09-\x0D]+"
 
 HOT_KEY_PARTS = 32
 
+#: Bytes of text that a Python worker works on at once; it bounds memory, not results.
+PART_BYTES = 1 << 22
+
 
 def with_only(df: DataFrame, *names: str) -> DataFrame:
     """``df`` cut to the named columns, whatever else it carries."""
     return df.select(*[F.col(f"`{n}`") for n in names])
 
 
+def in_parts(batches: Iterator[pa.Array], size: int = PART_BYTES) -> Iterator[pa.Array]:
+    """All rows of ``batches`` in order, in parts of about ``size`` bytes.
+
+    After each part Arrow gives back the memory it has freed: a Python worker outlives its task and would otherwise
+    hold that memory through all later ones.
+    """
+    for batch in batches:
+        rows = max(1, len(batch) * size // max(1, batch.nbytes))
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+            pa.default_memory_pool().release_unused()
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 

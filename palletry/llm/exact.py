@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palletry.llm.common import smallest_id_per_key
+from palletry.llm.common import in_parts, smallest_id_per_key
 from palletry.session import checkpoint_dir
 
 WHITE = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -56,7 +56,7 @@ def recipes(text: Column, bodies: bool, digest: Callable[[bytes], bytes] = xxhas
 
     @F.arrow_udf("struct<sha: string, recipe: array<binary>, bodies: array<binary>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in in_parts(batches):
             normal = [one_space(t.as_py() or b"") for t in texts]
             parts = [chunks(t) for t in normal]
             yield pa.StructArray.from_arrays([

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palletry.llm.common import smallest_id_per_key
+from palletry.llm.common import in_parts, smallest_id_per_key
 from palletry.operators.graph import connected_components
 from palletry.session import checkpoint_dir
 
@@ -73,7 +73,7 @@ def sketched(text: Column, words: int) -> Column:
     @F.arrow_udf("struct<n: bigint, sketch: array<bigint>, set_id: binary>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shingler = Shingler(words)
-        for texts in batches:
+        for texts in in_parts(batches):
             sets = [shingler.shingles(t.as_py() or b"") for t in texts]
             yield pa.StructArray.from_arrays([
                 pa.array([len(s) for s in sets], pa.int64()),
@@ -90,7 +90,7 @@ def shingle_sets(text: Column, words: int) -> Column:
     @F.arrow_udf("array<bigint>")
     def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shingler = Shingler(words)
-        for texts in batches:
+        for texts in in_parts(batches):
             yield pa.array([shingler.shingles(t.as_py() or b"") for t in texts], pa.list_(pa.int64()))
 
     return whole(text.cast("binary"))

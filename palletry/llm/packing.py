@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from palletry.llm.bpe import WHITE, text_pieces, word_file
+from palletry.llm.common import in_parts
 from palletry.session import checkpoint_dir
 
 #: Pieces of one length are ranked in parts of about this size, so a common length is shared by many tasks.
@@ -228,7 +229,7 @@ def cut_tokens(text: Column, settings: str, capacity: int, end_id: int) -> Colum
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = run_encoder(settings)
         step, end = 4 * capacity, end_id.to_bytes(4, "little")
-        for texts in batches:
+        for texts in in_parts(batches, GROUP_CHARS):
             ids = [[] for _ in texts]
             for k, part in encoder.encode(t.as_py() or "" for t in texts):
                 ids[k].append(part)

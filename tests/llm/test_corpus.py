@@ -10,11 +10,14 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from palletry.llm.bpe import WordEncoder, encode_texts, word_file
+from palletry.llm.common import PART_BYTES, in_parts
 from palletry.llm.exact import chunks, find_copies, one_space
 from palletry.llm.html import PageTree, extract_text
 from palletry.llm.language import identify_languages, learn_languages, train
@@ -412,6 +415,35 @@ def test_license_texts_and_headers_are_found_whole_and_partly_changed(spark):
     assert licenses_in(spark, [half]) == [set()]
 
 
+def test_large_batches_are_worked_on_in_parts_and_their_memory_is_given_back():
+    def held() -> int:
+        with open("/proc/self/status") as f:
+            return int(re.search(r"RssAnon:\s+(\d+)", f.read())[1]) << 10
+
+    texts = pa.array([f"{k} made up " * 800 for k in range(8000)] + [None])
+    before, seen = held(), 0
+    for part in in_parts(iter([texts, texts[:0]])):
+        assert part.nbytes < 1.2 * PART_BYTES
+        assert part.equals(texts.slice(seen, len(part)))
+        results = [pc.utf8_upper(part.slice(k, 100)) for k in range(0, len(part), 100)]
+        del results
+        seen += len(part)
+    assert seen == len(texts)
+    assert held() - before < 4 * PART_BYTES < texts.nbytes
+
+
+def test_no_row_is_lost_between_parts_of_a_batch(spark):
+    texts = [prose(300_000, 1), None, prose(300_000, 2), "", prose(300_000, 1), prose(60, 3), prose(300_000, 2) + " end"]
+    assert sum(len(t or "") for t in texts) > PART_BYTES
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.keep_id for r in find_copies(docs).collect()} == {0: 0, 1: 1, 2: 2, 3: 1, 4: 0, 5: 5, 6: 6}
+    near = {r.doc_id: r.component_id for r in find_near_copies(docs).collect()}
+    assert near == {0: 0, 1: 1, 2: 2, 3: 3, 4: 0, 5: 5, 6: 2}
+    lengths = {r.doc_id: r.n for r in token_pieces(docs).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    reference = Tokenizer.from_file(word_file())
+    assert lengths == {k: len(reference.encode(t or "", add_special_tokens=False).ids) + 1 for k, t in enumerate(texts)}
+
+
 def test_copy_stages_keep_one_row_of_each_text(spark, tmp_path):
     import corpus_pipeline
 

@@ -4,11 +4,13 @@ A text's set of word shingles is sketched by its smallest hashes.  Texts whose s
 values, so inverted lists of the values bring them together.  Each text is listed under its rarest values only, as
 many as are needed to be sure that two alike texts meet; common passages then fill no lists.
 
-A list's most central text is compared with the others first, which joins a group of near copies at once without
-its pairs.  Texts that still share a list with another group are then described by their whole shingle sets: one
-that does not share enough of its set with other groups' texts of some size can have no partner there and leaves,
-which makes further values rare.  The few that stay meet in lists by value and size.  Each pair is estimated from
-the union of its sketches, and those that may be alike are decided on their full shingle sets.
+A list's most central text is compared with the others first, which joins most of a group of near copies at once
+without its pairs.  Texts that still share a list with another group are then described by their whole shingle sets:
+one that does not share enough of its set with other groups' texts of some size can have no partner there and leaves,
+which makes further values rare.  The few that stay meet in lists by value and size, again the most central text
+first: whole sets tell the text that was copied from its copies, which joins those that sketches left out.  Pairs are
+made only of texts that are in different groups even then.  Each pair is estimated from the union of its sketches,
+and those that may be alike are decided on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -187,8 +189,12 @@ def possible_partners(shared: DataFrame, reach: int, share: float) -> DataFrame:
     return found.where(F.size("partners") > 0)
 
 
-def pairs_across(lists: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs of texts from different groups that have enough values in common with each other's size class."""
+def listed_across(lists: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Texts that may have an alike one in another group, under values of their whole sets that are enough to meet it.
+
+    ``class`` is the text's own size class, ``other`` that of the possible partners, ``common`` how many of the text's
+    ``n`` values they have.
+    """
     share = percent / 100
     reach = math.ceil(-math.log(share) / math.log(CLASS_WIDTH)) if share < 1 else 1
     groups = lists.select("id", "group").distinct().checkpoint()
@@ -205,8 +211,25 @@ def pairs_across(lists: DataFrame, texts: DataFrame, words: int, percent: int) -
     wanted = shared.join(partners, "id").select("*", F.explode("partners").alias("p")).where(F.get("near", F.col("p.k")))
     entries = wanted.select("id", "n", "class", "group", "uses", "value", "p.other", "p.common", "p.spare").groupBy(
         "id", "n", "class", "group", "other", "common", "spare").agg(F.collect_list(F.struct("uses", "value")).alias("found"))
-    entries = entries.select("*", F.explode(F.slice(F.sort_array("found"), F.lit(1), F.col("spare"))).alias("v")).select(
-        "id", "n", "class", "group", "other", "common", F.col("v.value").alias("value")).checkpoint()
+    return entries.select("*", F.explode(F.slice(F.sort_array("found"), F.lit(1), F.col("spare"))).alias("v")).select(
+        "id", "n", "class", "group", "other", "common", F.col("v.value").alias("value"))
+
+
+def centres_across(entries: DataFrame) -> DataFrame:
+    """Pairs of each text with the most central one of those it meets under a value.
+
+    The text that others were copied from has all its values in common with them, and each copy some of its own.
+    """
+    centre = F.max(F.struct(F.col("common") / F.col("n"), "id", "group")).alias("centre")
+    found = entries.groupBy("value", F.col("class").alias("other"), F.col("other").alias("class")).agg(centre)
+    return entries.join(found, ["value", "class", "other"]).where(F.col("group") != F.col("centre.group")).select(
+        F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
+
+
+def pairs_across(entries: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts from different groups that have enough values in common with each other's size class."""
+    share = percent / 100
+    entries = entries.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     left, right = (entries.select(*[F.col(c).alias(f"{c}_{side}") for c in entries.columns]) for side in "ab")
     meet = (F.col("value_a") == F.col("value_b")) & (F.col("class_a") == F.col("other_b")) & (F.col("other_a") == F.col("class_b"))
     apart = (F.col("id_a") < F.col("id_b")) & (F.col("group_a") != F.col("group_b"))
@@ -235,6 +258,12 @@ def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, p
     return full.where(alike(F.col("ta"), F.col("tb"), words, percent)).select("a", "b").checkpoint()
 
 
+def grouped(links: DataFrame) -> DataFrame:
+    """``id, group``: the texts that ``links`` lead to, with the smallest id among them."""
+    tied = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("key"))
+    return connected_components(tied).select(F.col("node").alias("id"), F.col("component").alias("group"))
+
+
 def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -254,15 +283,18 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         rows.select(F.col("doc_id").alias("id"), "n", "sketch").dropDuplicates(["id"]), "id").checkpoint()
     texts = docs.select(F.col("doc_id").alias("id"), "text").where(F.col("text").isNotNull())
 
-    groups = sets.select("id", F.col("id").alias("group")).limit(0)
-    entries, links = listed(sets, percent).checkpoint(), None
-    for first in (True, False):
-        lists = with_groups(entries, groups)
-        pairs = centres(lists) if first else pairs_across(lists, texts, words, percent)
-        more = confirmed(pairs, sets, texts, words, percent)
-        links = links.union(more) if links else more
-        tied = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("key"))
-        groups = connected_components(tied).select(F.col("node").alias("id"), F.col("component").alias("group"))
+    def alike_of(pairs: DataFrame) -> DataFrame:
+        return confirmed(pairs, sets, texts, words, percent)
+
+    none = sets.select("id", F.col("id").alias("group")).limit(0)
+    entries = listed(sets, percent).checkpoint()
+    links = alike_of(centres(with_groups(entries, none)))
+    entries = listed_across(with_groups(entries, grouped(links)), texts, words, percent).checkpoint()
+    links = links.union(alike_of(centres_across(entries)))
+    groups = grouped(links)
+    more = alike_of(pairs_across(entries, groups, percent))
+    if not more.isEmpty():
+        groups = grouped(links.union(more))
 
     found = named.join(groups, "id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("group", "id").alias("component_id"))

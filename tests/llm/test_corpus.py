@@ -16,13 +16,14 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from palletry.llm import neardup
 from palletry.llm.bpe import WordEncoder, encode_texts, word_file
 from palletry.llm.common import PART_BYTES, in_parts
 from palletry.llm.exact import chunks, find_copies, one_space
 from palletry.llm.html import PageTree, extract_text
 from palletry.llm.language import identify_languages, learn_languages, train
 from palletry.llm.licenses import NOTICES, find_licenses
-from palletry.llm.neardup import find_near_copies
+from palletry.llm.neardup import confirmed, find_near_copies
 from palletry.llm.packing import RunEncoder, pack_pieces, plan_sequences, token_pieces
 from palletry.llm.quality import judge_quality
 from palletry.llm.toxicity import ToxicityModel, evidence, learn_insults, score_toxicity
@@ -199,6 +200,28 @@ def test_near_copies_match_all_pairs(spark):
     assert find_near_copies(table(spark, texts).limit(0)).count() == 0
 
 
+def test_copies_of_one_text_are_joined_without_their_pairs(spark, monkeypatch):
+    # Each copy is alike the text it was made from, but no two copies are alike.  Some end in a line of other texts.
+    first, line = prose(400, 50).split(), prose(20, 51)
+    texts = [" ".join(first)]
+    for k in range(80):
+        copy = list(first)
+        for at in random.Random(k).sample(range(5, 395), 4 if k % 4 == 0 else 6):
+            copy[at] = f"other{k}"
+        texts.append(" ".join(copy) + (f" {line}" if k % 4 == 0 else ""))
+    texts += [f"{prose(60, 100 + k)} {line}" for k in range(100)]
+    compared = []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(neardup, "confirmed", counted)
+    found = find_near_copies(table(spark, texts), percent=85).collect()
+    assert {r.doc_id for r in found if r.component_id == 0} == set(range(81))
+    assert sum(compared[1:]) < 10, "after the first comparisons hardly a text is left to compare"
+
+
 # ---------------------------------------------------------------- languages, toxicity, quality
 
 

@@ -225,6 +225,20 @@ def test_trail_repeats_once_per_known_employee(spark):
     assert sorted(ids) == [1, 1, 2]
 
 
+def test_carton_journey_counts_repeated_moves_once(spark):
+    def tran(tid, minute, carton="lp1 ", to="B-1", kind="202"):
+        return {"tran_log_id": tid, "tran_type": kind, "description": "made-up", "end_tran_date": dt.datetime(2026, 12, 1),
+                "end_tran_time": dt.datetime(1900, 1, 1, 9, minute), "employee_id": "E1", "location_id": "A-1",
+                "location_id_2": to, "hu_id": carton, "tran_qty": 1.0}
+
+    other = [tran(4, 20, carton=None), tran(5, 25, to=None), tran(6, 30, kind="317")]
+    wh = warehouse(spark, tran=[tran(1, 5), tran(1, 5), tran(3, 50, "LP1"), tran(2, 5), *other, tran(7, 0, "LP2"), other[2]])
+    found = floor.carton_movement_history(wh).orderBy("hu_id", "step").collect()
+    assert [(r["hu_id"], r["step"], r["tran_log_id"], r["dwell_minutes"]) for r in found] == [
+        ("LP1", 1, 1, 0.0), ("LP1", 2, 2, 45.0), ("LP1", 3, 3, None), ("LP2", 1, 7, None)]
+    assert floor.carton_movement_history(warehouse(spark, tran=other)).isEmpty()
+
+
 def test_night_shift_counts_orders_per_instant(spark):
     def tran(tid, minute):
         return {"tran_log_id": tid, "tran_type": "317", "description": "made-up", "end_tran_date": dt.datetime(2026, 12, 1),

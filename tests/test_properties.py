@@ -139,3 +139,9 @@ def test_order_day_filters_reach_the_scan(spark, data_dir, report):
     plan = report(spark, os.path.join(data_dir, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "wh_order.parquet" in line]
     assert scans and all("PushedFilters: [" in s and "order_date" in s.split("PushedFilters: [")[1] for s in scans)
+
+
+def test_only_moves_are_shuffled_to_find_repeated_log_rows(spark, data_dir):
+    plan = jobs.carton_movement_history(spark, os.path.join(data_dir, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    shuffled = [part.split("FileScan")[0] for part in plan.split("Exchange hashpartitioning(tran_log_id")[1:]]
+    assert shuffled and all("IN (201,202,614,800)" in part for part in shuffled)

@@ -12,6 +12,8 @@ the others by a join; texts themselves are not moved for it.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +89,19 @@ def runs(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"[^\x20\x09-\x0D]{{1,{RUN}}}"), F.lit(0))
 
 
+def commonest(counts: DataFrame, most: int) -> tuple[Column, int, int]:
+    """Whether a run is one of the commonest, of which there are ``most`` at most, and the sums of ``raw`` and ``target``.
+
+    Runs are taken in classes of about the same number of occurrences, so a few hundred rows describe any corpus.
+    """
+    size_class = F.floor(4 * F.log2("raw"))
+    classes = sorted(counts.groupBy(size_class.alias("size_class")).agg(
+        F.count(F.lit(1)).alias("runs"), F.sum("raw").alias("raw"), F.sum("target").alias("target")).collect(), reverse=True)
+    sent = accumulate(c.runs for c in classes)
+    first_left = next((c.size_class for c, n in zip(classes, sent) if n > most), -1)
+    return size_class > first_left, sum(c.raw for c in classes), sum(c.target for c in classes)
+
+
 def score_texts(docs: DataFrame, smoothing: float) -> DataFrame:
     """``_text, score``: per distinct text (by hash) the mean log ratio of its runs, counted over all of ``docs``."""
     checkpoint_dir(docs.sparkSession)
@@ -98,11 +113,9 @@ def score_texts(docs: DataFrame, smoothing: float) -> DataFrame:
     each_run = F.explode(runs(F.col("text"))).alias("run")
     counts = found.select("trusted", each_run).groupBy(F.xxhash64("run").alias("run")).agg(
         F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("target")).checkpoint()
-    total, target = counts.agg(F.sum("raw"), F.sum("target")).first()
-    total, target = total or 0, target or 0
+    common, total, target = commonest(counts, MOST_COMMON)
     share = (target + 1) / (total + 1)
     weight = F.log((F.col("target") + smoothing * share) / (F.col("raw") + smoothing) / share)
-    common = F.col("raw") * MOST_COMMON >= total  # so there are MOST_COMMON such runs at most
     known = counts.where(common).select("run", weight.alias("known"))
     rest = counts.where(~common).select("run", weight.alias("weight"))
 

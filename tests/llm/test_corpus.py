@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from palletry.llm import neardup
+from palletry.llm import neardup, quality
 from palletry.llm.bpe import WordEncoder, encode_texts, word_file
 from palletry.llm.common import PART_BYTES, in_parts
 from palletry.llm.exact import chunks, find_copies, one_space
@@ -317,6 +317,29 @@ def test_rare_junk_is_rejected_in_a_large_vocabulary(spark):
     assert kept == set(range(800))
 
 
+def test_as_many_common_runs_as_fit_are_weighed_without_a_shuffle(spark):
+    # Made-up counts: a few runs are very common, most occur about equally often, some once.
+    raw = [50_000] * 3 + [40 + k % 3 for k in range(900)] + [1] * 500
+    counts = spark.createDataFrame([(k, n, n // 2) for k, n in enumerate(raw)], "run long, raw long, target long")
+    for most, common in ((2, 0), (902, 3), (1000, 903), (5000, 1403)):
+        wanted, total, target = quality.commonest(counts, most)
+        assert (counts.where(wanted).count(), total, target) == (common, sum(raw), sum(n // 2 for n in raw))
+    assert quality.commonest(counts.limit(0), 10)[1:] == (0, 0)
+
+
+def test_scores_do_not_depend_on_how_runs_are_weighed(spark, monkeypatch):
+    texts = ODD + [prose(60 + k, k % 20) for k in range(40)] + ["#$ %& " * 40]
+
+    def scores():
+        return {r.doc_id: r.score for r in judge_quality(table(spark, texts)).collect()}
+
+    sent = scores()
+    assert len(sent) == len(texts)
+    for most in (0, 300):
+        monkeypatch.setattr(quality, "MOST_COMMON", most)
+        assert scores() == pytest.approx(sent)
+
+
 def test_prose_in_scripts_without_case_is_kept(spark):
     draw = random.Random(4)
     scripts = ["ابتدرسمن", "कानीमेरु", "가나다라마바사"]  # made-up words of Arabic, Hindi, Korean letters

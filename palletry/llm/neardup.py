op6_minhash_dedup, pipeline: deal out the comparisons of a large group's centre

Symptom: with one large group of near copies, a single task did most of the text comparisons while the others were done early.
Evidence: on 15,000 documents of which a fifth are copies of one text, Spark's event log shows the comparing stage's longest task at 2.13 s with 2,598 rows, its median task at 0.16 s with 162. The centre of a group is in nearly all of its pairs, and pairs were joined to their texts by that id alone.
Fix: a text with more than 256 pairs is sent to several tasks, which share its pairs by their other text; sketches are joined in the same way, and only those of texts that are in a pair.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1116 -> 1273 s, shuffle 3.13 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.02 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 6207 -> 7493 s, shuffle 34.00 -> 31.17 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 30.22 GB, longest task 44 -> 55 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 2134 -> 1166 s, shuffle 1.89 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 91 -> 15 s, peak JVM execution memory of a task 504 -> 304 MB.

@@ -37,6 +37,9 @@ CLASS_WIDTH, SORTING_ROUNDS = 1.03, 3
 #: Ids that are sent to every executor at most (8 bytes each); more are joined by a shuffle of the texts.
 FEW_IDS = 500_000
 
+#: Pairs of one text that are compared in one place; more are dealt out to several tasks, which all get the text.
+PAIRS_TOGETHER = 256
+
 #: Words whose hashes a task remembers; it bounds memory, not results.
 KNOWN_WORDS = 50_000
 
@@ -198,7 +201,7 @@ def listed_across(lists: DataFrame, texts: DataFrame, words: int, percent: int)
     share = percent / 100
     reach = math.ceil(-math.log(share) / math.log(CLASS_WIDTH)) if share < 1 else 1
     groups = lists.select("id", "group").distinct().checkpoint()
-    sets = texts_of(groups.select("id"), texts).select("id", shingle_sets(F.col("text"), words).alias("set"))
+    sets = texts_of(groups.select("id").distinct().checkpoint(), texts).select("id", shingle_sets(F.col("text"), words).alias("set"))
     size = F.size("set")
     size_class = F.floor(F.log(size) / math.log(CLASS_WIDTH)).cast("int")
     values = groups.join(sets.dropDuplicates(["id"]), "id").select(
@@ -237,25 +240,48 @@ def pairs_across(entries: DataFrame, groups: DataFrame, percent: int) -> DataFra
     return left.join(right, meet & apart & enough).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
 
 
+def sent_if_few(ids: DataFrame) -> DataFrame:
+    """``ids``, to be sent to every executor for a join while they are few."""
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+
+
 def texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of ``texts`` with one of ``ids``; long texts stay where they are while the ids are few."""
-    ids = ids.distinct().checkpoint()
-    return texts.join(F.broadcast(ids) if ids.count() <= FEW_IDS else ids, "id", "left_semi")
+    """The rows of ``texts`` with one of the distinct ``ids``; long texts stay where they are while the ids are few."""
+    return texts.join(sent_if_few(ids), "id")
+
+
+def side_by_side(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with the ``column`` that ``values`` has for both texts, as ``left`` and ``right``.
+
+    The centre of a large group is in most of the group's pairs.  These are dealt out by their other text, and the
+    centre's value is sent to each part.
+    """
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(
+        F.ceil(F.count(F.lit(1)) / PAIRS_TOGETHER).cast("int").alias("parts")).checkpoint()
+    wanted = texts_of(ids, values).select("id", column, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    divided = ids.where("parts > 1")
+    for own, other in ("ab", "ba"):
+        part = F.pmod(F.xxhash64(other), F.coalesce("parts", F.lit(1))).cast("int")
+        pairs = pairs.join(sent_if_few(divided.withColumnRenamed("id", own)), own, "left").withColumn(
+            f"part_{own}", part).drop("parts")
+    for own, name in (("a", "left"), ("b", "right")):
+        value = wanted.select(F.col("id").alias(own), F.col("part").alias(f"part_{own}"), F.col(column).alias(name))
+        pairs = pairs.join(value, [own, f"part_{own}"])
+    return pairs.select("a", "b", "left", "right")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` that are alike: first by the sketch of their union, then on their full sets."""
-    a = sets.select(F.col("id").alias("a"), F.col("sketch").alias("sa"))
-    b = sets.select(F.col("id").alias("b"), F.col("sketch").alias("sb"))
-    union = F.slice(F.sort_array(F.array_union("sa", "sb")), 1, SKETCH)
-    both = F.size(F.array_intersect(union, F.array_intersect("sa", "sb")))
+    union = F.slice(F.sort_array(F.array_union("left", "right")), 1, SKETCH)
+    both = F.size(F.array_intersect(union, F.array_intersect("left", "right")))
     share = percent / 100
     least = share - 5 * math.sqrt(share * (1 - share) / SKETCH)
-    likely = pairs.distinct().join(a, "a").join(b, "b").where(both >= least * F.size(union)).select("a", "b").checkpoint()
-    wanted = texts_of(likely.select(F.explode(F.array("a", "b")).alias("id")), texts)
-    full = likely.join(wanted.select(F.col("id").alias("a"), F.col("text").alias("ta")), "a").join(
-        wanted.select(F.col("id").alias("b"), F.col("text").alias("tb")), "b")
-    return full.where(alike(F.col("ta"), F.col("tb"), words, percent)).select("a", "b").checkpoint()
+    # Semi joins keep Spark's size estimates at those of the pairs; the joins within would multiply them at each step.
+    pairs = pairs.distinct().checkpoint()
+    sketches = side_by_side(pairs, sets, "sketch").where(both >= least * F.size(union))
+    likely = pairs.join(sketches, ["a", "b"], "left_semi").checkpoint()
+    full = side_by_side(likely, texts, "text").where(alike(F.col("left"), F.col("right"), words, percent))
+    return likely.join(full, ["a", "b"], "left_semi").checkpoint()
 
 
 def grouped(links: DataFrame) -> DataFrame:

@@ -222,6 +222,24 @@ def test_copies_of_one_text_are_joined_without_their_pairs(spark, monkeypatch):
     assert sum(compared[1:]) < 10, "after the first comparisons hardly a text is left to compare"
 
 
+def test_pairs_of_a_large_groups_centre_are_dealt_out_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "PAIRS_TOGETHER", 10)
+    pairs = [(k, 900) for k in range(400)] + [(900, 901 + k) for k in range(400)] + [(5, 7)]
+    values = spark.createDataFrame([(k, f"text {k}") for k in range(1400)] + [(None, "x")], "id long, text string")
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in options}
+    try:
+        for k, v in options.items():
+            spark.conf.set(k, v)
+        found = neardup.side_by_side(spark.createDataFrame(pairs, "a long, b long"), values, "text")
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.a, r.b, r.left, r.right) for r in rows) == sorted((a, b, f"text {a}", f"text {b}") for a, b in pairs)
+    assert max(sum(r.task == t for r in rows) for t in range(8)) < 300
+
+
 # ---------------------------------------------------------------- languages, toxicity, quality
 
 
